@@ -39,8 +39,11 @@ def landed_targets(pdf_files: DataFrame) -> DataFrame:
     return pdf_files.select(payload_target(F.col("path")).alias("target")).filter(F.col("target") != "").distinct()
 
 
-def plan_rows(current: DataFrame, pdf_files: DataFrame, skip_existing: bool = True) -> DataFrame:
-    """Download plan with the metadata columns kept (``titulo``, ``link``, ...) and ``has_file``."""
+def plan_rows(current: DataFrame, pdf_files: DataFrame | None, skip_existing: bool = True) -> DataFrame:
+    """Download plan with the metadata columns kept (``titulo``, ``link``, ...) and ``has_file``.
+
+    Without ``pdf_files`` no target counts as landed.
+    """
     ano_dir = F.coalesce(year_text("ano"), F.lit("sem_ano"))
     planned = current.select(
         "*",
@@ -48,10 +51,13 @@ def plan_rows(current: DataFrame, pdf_files: DataFrame, skip_existing: bool = Tr
         file_name(F.col("titulo")).alias("nome"),
         download_link(F.col("link")).alias("download_url"),
     ).withColumn("target", F.concat_ws("/", "colecao", "ano_dir", F.concat(F.col("nome"), F.lit(".pdf"))))
-    files = landed_targets(pdf_files).withColumn("has_file", F.lit(True))
-    with_files = skew_safe_join(planned, files, ["target"], "left", salt_cols=["row_id"]).withColumn(
-        "has_file", F.coalesce(F.col("has_file"), F.lit(False))
-    )
+    if pdf_files is None:
+        with_files = planned.withColumn("has_file", F.lit(False))
+    else:
+        files = landed_targets(pdf_files).withColumn("has_file", F.lit(True))
+        with_files = skew_safe_join(planned, files, ["target"], "left", salt_cols=["row_id"]).withColumn(
+            "has_file", F.coalesce(F.col("has_file"), F.lit(False))
+        )
     action = (
         F.when(F.col("download_url").isNull(), F.lit("skip_no_link"))
         .when(F.lit(skip_existing) & F.col("has_file"), F.lit("skip_existing"))
@@ -90,7 +96,12 @@ def ledger_rows(plan: DataFrame, responses: DataFrame) -> DataFrame:
     target whose response succeeded is found by an aggregate; later rows of
     that target become 'pulado'.
     """
-    latest = latest_responses(responses).withColumnRenamed("requested_url", "download_url")
+    return ledger_from_latest(plan, latest_responses(responses))
+
+
+def ledger_from_latest(plan: DataFrame, latest: DataFrame) -> DataFrame:
+    """The ledger given the newest response per URL (see ``latest_responses``)."""
+    latest = latest.withColumnRenamed("requested_url", "download_url")
     downloads = plan.filter(F.col("action") == "download")
     attempted = downloads.join(latest, "download_url", "left").withColumn("_raw", _raw_result())
     first_ok = (

@@ -67,8 +67,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same landed table as a file stream (new Parquet files become new rows)."""
+    """The same landed table as a file stream: each new Parquet file becomes new rows.
+
+    ``<tables_dir>/<name>.parquet`` may be a folder of part files (a landing
+    folder that keeps receiving files) or a single file.
+    """
+    from acervo.session import is_dir
+
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -1,0 +1,67 @@
+"""Versioned tables committed per micro-batch."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from acervo.session import list_names, path_exists, read_text, write_text
+
+_COMMITS = "_commits"
+
+
+class VersionedTable:
+    """A table whose every version is a new folder, published by a marker file.
+
+    ``commit(batch_id, df)`` writes ``df`` to a fresh folder and then creates
+    ``_commits/<batch_id>`` naming it; ``latest()`` reads the version named by
+    the highest marker.  Nothing is ever deleted or overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, schema=None):
+        self.spark, self.base, self.schema = spark, base.rstrip("/"), schema
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.base}/{_COMMITS}/{batch_id:012d}"
+
+    def committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, self._marker(batch_id))
+
+    def batches(self) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.base}/{_COMMITS}") if n.isdigit())
+
+    def latest_path(self) -> str | None:
+        ids = self.batches()
+        return read_text(self.spark, self._marker(ids[-1])) if ids else None
+
+    def latest(self) -> DataFrame | None:
+        path = self.latest_path()
+        if path is None:
+            return None
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(path)
+
+    def commit(self, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        path = f"{self.base}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        write_text(self.spark, self._marker(batch_id), path)
+        return path
+
+
+class AppendTable(VersionedTable):
+    """An append-only table: each batch adds one committed folder; readers union them."""
+
+    def all(self) -> DataFrame | None:
+        paths = [read_text(self.spark, self._marker(b)) for b in self.batches()]
+        if not paths:
+            return None
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*paths)
