@@ -1,14 +1,15 @@
 """The ordered text-extraction cascade and the text records it produces.
 
-A *strategy* turns the payloads still lacking a text into per-page output
-``(path, pages, alt_pages, erro)``.  Strategies run in ``ordem``; each stage
-sees only the paths every earlier stage missed, so a later (more expensive)
-method never runs for a file already read.  A strategy that raised, has no
-output, or yields only blank pages is a miss, never a failed run.
+A *strategy* yields per-page output ``(path, pages, alt_pages, erro)``
+for a payload.  Strategies are walked in ``ordem`` and the walk stops at
+the first hit, so a later (more expensive) method never runs for a file
+already read.  A strategy that raised, has no output, or yields only blank
+pages is a miss, never a failed run.
 
 ``recorded_strategies`` builds strategies from landed per-method outputs
 (``strategy_outputs``); a decoder or OCR plug-in is any function with the
-same DataFrame-in, DataFrame-out shape.
+same DataFrame-in, DataFrame-out shape, run only on the paths still
+lacking a text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from acervo.functions.text import (
     replace_short_pages,
     truncate_text,
 )
-from acervo.operators.common import latest_by
+from acervo.operators.common import latest_by, materialize
 
 ALL_FAILED = "ERROR_ALL_METHODS_FAILED: Nenhuma biblioteca conseguiu extrair texto."
 INVALID_PREFIX = "ERROR_INVALID_PDF: "
@@ -39,9 +40,17 @@ TEXT_COLUMNS = ["path", "chave", "colecao", "ano", "nome", "texto", "tamanho_tex
 
 @dataclass(frozen=True)
 class Strategy:
+    """One cascade method.
+
+    ``outputs`` holds landed per-page output ``(path, pages, alt_pages, erro)``
+    of a method that already ran; ``extract`` is a plug-in that computes the
+    same shape for the paths it is given (a decoder or OCR job).
+    """
+
     metodo: str
     ordem: int
-    extract: Callable[[DataFrame], DataFrame]
+    outputs: DataFrame | None = None
+    extract: Callable[[DataFrame], DataFrame] | None = None
 
 
 def recorded_strategies(outputs: DataFrame, order: DataFrame) -> list[Strategy]:
@@ -55,18 +64,50 @@ def recorded_strategies(outputs: DataFrame, order: DataFrame) -> list[Strategy]:
     latest = latest_by(
         outputs, ["path", "metodo"], ["ran_at", F.xxhash64("erro", "pages", "alt_pages")], ["pages", "alt_pages", "erro"]
     )
-
-    def reader(metodo: str):
-        mine = latest.filter(F.col("metodo") == metodo).drop("metodo")
-        return lambda remaining: remaining.select("path").join(mine, "path")
-
-    return [Strategy(r["metodo"], int(r["ordem"]), reader(r["metodo"])) for r in methods]
+    return [Strategy(r["metodo"], int(r["ordem"]), outputs=latest.filter(F.col("metodo") == r["metodo"])) for r in methods]
 
 
 def _cap(c, max_pages: int | None):
     return F.slice(c, 1, max_pages) if max_pages else c
 
 
+def _evaluate(tried: DataFrame, max_pages: int | None) -> DataFrame:
+    """Classify one (path, method) output as hit / raised / absent / empty, with its joined text."""
+    pages, alt = _cap(F.col("pages"), max_pages), _cap(F.col("alt_pages"), max_pages)
+    retried = F.when(F.col("metodo") == ALT_LAYOUT_METHOD, replace_short_pages(pages, alt)).otherwise(pages)
+    text = F.when(F.col("erro").isNull() & F.col("pages").isNotNull(), join_pages(retried))
+    tried = tried.withColumn("_text", text)
+    resultado = (
+        F.when(F.col("_present").isNull(), F.lit("absent"))
+        .when(F.col("erro").isNotNull(), F.lit("raised"))
+        .when(F.col("_text").isNull(), F.lit("empty"))
+        .otherwise(F.lit("hit"))
+    )
+    return tried.withColumn("resultado", resultado)
+
+
+def _recorded_pass(remaining: DataFrame, group: list[Strategy], max_pages: int | None):
+    """Walk consecutive recorded methods for every remaining path in one pass.
+
+    Each path expands to one row per method of the group (at most the number
+    of methods), the landed outputs are joined on (path, metodo), and the
+    first hit in ``ordem`` wins.  Rows of methods after the hit are not
+    kept: the walk stops at the first success.
+    """
+    methods = F.array(*[F.struct(F.lit(s.metodo).alias("metodo"), F.lit(s.ordem).alias("ordem")) for s in group])
+    outputs = group[0].outputs.select("path", "metodo", "pages", "alt_pages", "erro")
+    for s in group[1:]:
+        outputs = outputs.unionByName(s.outputs.select("path", "metodo", "pages", "alt_pages", "erro"))
+    expanded = remaining.select("path", F.explode(methods).alias("_m")).select("path", "_m.metodo", "_m.ordem")
+    tried = _evaluate(expanded.join(outputs.withColumn("_present", F.lit(True)), ["path", "metodo"], "left"), max_pages)
+    # A path has at most one row per method, so this window is small.
+    from pyspark.sql import Window
+
+    first_hit = F.min(F.when(F.col("resultado") == "hit", F.col("ordem"))).over(Window.partitionBy("path"))
+    walked = tried.withColumn("_first", first_hit).filter(F.col("_first").isNull() | (F.col("ordem") <= F.col("_first")))
+    return walked
+
+
 def run_cascade(valid: DataFrame, strategies: list[Strategy], max_pages: int | None = None):
     """Run ``strategies`` over ``valid`` payload paths.
 
@@ -74,42 +115,45 @@ def run_cascade(valid: DataFrame, strategies: list[Strategy], max_pages: int | N
     with the winning ``metodo`` and its joined page text (both null when all
     methods missed); ``attempts`` has one row per (path, method) walked, with
     ``resultado`` in hit / raised / absent / empty.
+
+    Consecutive recorded methods are evaluated in one pass; a plug-in
+    extractor runs as its own stage, only on the paths every earlier method
+    missed, with the remaining set materialized before it.
     """
     remaining = valid.select("path")
-    hits, attempts = [], []
-    for s in strategies:
-        out = s.extract(remaining).withColumn("_present", F.lit(True))
-        tried = remaining.join(out, "path", "left")
-        pages, alt = _cap(F.col("pages"), max_pages), _cap(F.col("alt_pages"), max_pages)
-        if s.metodo == ALT_LAYOUT_METHOD:
-            pages = replace_short_pages(pages, alt)
-        text = F.when(F.col("erro").isNull() & F.col("pages").isNotNull(), join_pages(pages))
-        tried = tried.withColumn("_text", text)
-        resultado = (
-            F.when(F.col("_present").isNull(), F.lit("absent"))
-            .when(F.col("erro").isNotNull(), F.lit("raised"))
-            .when(F.col("_text").isNull(), F.lit("empty"))
-            .otherwise(F.lit("hit"))
-        )
-        tried = tried.withColumn("resultado", resultado)
-        attempts.append(
-            tried.select("path", F.lit(s.metodo).alias("metodo"), F.lit(s.ordem).alias("ordem"), "resultado",
-                         F.when(F.col("resultado") == "raised", F.col("erro")).alias("erro"))
-        )
-        hits.append(tried.filter(F.col("resultado") == "hit").select("path", F.lit(s.metodo).alias("metodo"),
-                                                                      F.col("_text").alias("joined")))
-        remaining = tried.filter(F.col("resultado") != "hit").select("path")
-    missed = remaining.select("path", F.lit(None).cast("string").alias("metodo"), F.lit(None).cast("string").alias("joined"))
-    winners = missed
-    for h in hits:
-        winners = winners.unionByName(h)
-    if attempts:
-        att = attempts[0]
-        for a in attempts[1:]:
-            att = att.unionByName(a)
+    walked_parts = []
+    i = 0
+    while i < len(strategies):
+        if strategies[i].outputs is not None:
+            j = i
+            while j < len(strategies) and strategies[j].outputs is not None:
+                j += 1
+            walked = _recorded_pass(remaining, strategies[i:j], max_pages)
+            i = j
+        else:
+            s = strategies[i]
+            out = s.extract(materialize(remaining)).select("path", "pages", "alt_pages", "erro")
+            tried = remaining.join(out.withColumn("_present", F.lit(True)), "path", "left")
+            walked = _evaluate(tried.withColumn("metodo", F.lit(s.metodo)).withColumn("ordem", F.lit(s.ordem)), max_pages)
+            i += 1
+        walked = walked.select("path", "metodo", F.col("ordem").cast("int").alias("ordem"), "resultado", "erro", "_text")
+        walked_parts.append(walked)
+        hit_paths = walked.filter(F.col("resultado") == "hit").select("path")
+        if i < len(strategies):
+            remaining = remaining.join(hit_paths, "path", "left_anti")
+    if walked_parts:
+        walked = walked_parts[0]
+        for w in walked_parts[1:]:
+            walked = walked.unionByName(w)
     else:
-        att = valid.sparkSession.createDataFrame([], "path string, metodo string, ordem int, resultado string, erro string")
-    return winners, att
+        walked = valid.sparkSession.createDataFrame(
+            [], "path string, metodo string, ordem int, resultado string, erro string, _text string"
+        )
+    attempts = walked.select("path", "metodo", "ordem", "resultado",
+                             F.when(F.col("resultado") == "raised", F.col("erro")).alias("erro"))
+    hits = walked.filter(F.col("resultado") == "hit").select("path", "metodo", F.col("_text").alias("joined"))
+    winners = valid.select("path").join(hits, "path", "left")
+    return winners, attempts
 
 
 def text_records(triaged: DataFrame, winners: DataFrame, max_chars: int = TEXT_MAX_CHARS) -> DataFrame:

@@ -470,3 +470,32 @@ def corpus_stream_refresh(spark, tables_dir):
     return _stream_result(table, empty).select(
         "row_id", "colecao", "ano", "titulo", "chave", "caminho_completo", "texto", "tem_erro", "metodo_extracao"
     )
+
+
+def full_corpus_run(spark, tables_dir):
+    """The staged chain from landed tables to the corpus, in a fresh run folder."""
+    from acervo.plans.pipeline import full_run
+
+    return full_run(spark, tables_dir, new_run_dir(spark, "full_corpus_run"))
+
+
+def near_duplicate_texts(spark, tables_dir):
+    from acervo.operators.similarity import near_duplicates
+
+    return near_duplicates(texts(spark, tables_dir))
+
+
+def selector_profile_extraction(spark, tables_dir, profile=None):
+    """Item records of every landed listing fetch under a selector profile (the listing layout by default)."""
+    from acervo.functions.html_items import LISTING_PROFILE
+    from acervo.operators.html_pages import extract_with_profile
+
+    pages = _t(spark, tables_dir, "listing_html")
+    return extract_with_profile(pages, profile or LISTING_PROFILE, ["fetch_id", "colecao", "ano", "pagina"])
+
+
+def html_payload_cascade(spark, tables_dir):
+    """One text per landed listing fetch: article text, then body text, then any text of the page."""
+    from acervo.operators.html_pages import html_cascade
+
+    return html_cascade(_t(spark, tables_dir, "listing_html"), ["fetch_id", "colecao", "ano", "pagina"])
