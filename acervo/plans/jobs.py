@@ -19,6 +19,7 @@ from acervo.operators import corpus as co
 from acervo.operators import listing as li
 from acervo.operators import metadata as md
 from acervo.operators import triage as tr
+from acervo.operators.common import materialize
 from acervo.session import new_run_dir
 from acervo.sources import catalog as cat
 from acervo.sources.export import read_metadata_csv, write_metadata_csv
@@ -44,7 +45,8 @@ def current(spark, d):
 
 
 def plan_rows(spark, d, skip_existing: bool = True):
-    return aq.plan_rows(current(spark, d), _t(spark, d, "pdf_files"), skip_existing)
+    """The plan, materialized: it feeds several branches (hot-key counts, skips, joins)."""
+    return materialize(aq.plan_rows(current(spark, d), _t(spark, d, "pdf_files"), skip_existing))
 
 
 def ledger_rows(spark, d):
@@ -60,7 +62,8 @@ def strategies(spark, d):
 
 
 def texts(spark, d, max_pages: int | None = None):
-    return ca.extract_texts(triaged(spark, d), strategies(spark, d), max_pages)
+    """Text records, materialized so reports over them do not repeat the cascade and NFKD."""
+    return materialize(ca.extract_texts(triaged(spark, d), strategies(spark, d), max_pages))
 
 
 def corpus_rows(spark, d):
@@ -499,3 +502,11 @@ def html_payload_cascade(spark, tables_dir):
     from acervo.operators.html_pages import html_cascade
 
     return html_cascade(_t(spark, tables_dir, "listing_html"), ["fetch_id", "colecao", "ano", "pagina"])
+
+
+def listing_year_status(spark, tables_dir):
+    """Per collection and year: first empty page, last page fetched, and whether a failed fetch ended the year."""
+    pages = _t(spark, tables_dir, "listing_html")
+    return li.year_stops(li.parsed_latest_pages(pages)).select(
+        "colecao", "ano", F.col("first_empty").cast("int"), F.col("last_pagina").cast("int"), "truncated_by_error"
+    )

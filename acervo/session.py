@@ -26,6 +26,7 @@ DEFAULT_CONF = {
     # Python worker memory flat.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
