@@ -207,7 +207,9 @@ def reconcile(recs: DataFrame, current: DataFrame) -> DataFrame:
     """Acts on only one side of (listing records, current metadata), keyed by (colecao, year, link)."""
     from acervo.functions.text import is_blank, year_text
 
-    left = recs.filter(~is_blank("link")).select("colecao", "ano", "link", "titulo", F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+    left = recs.filter(~is_blank("link")).select(
+        "colecao", year_text("ano").alias("ano"), "link", "titulo", F.lit(1).alias("_l"), F.lit(0).alias("_r")
+    )
     right = current.filter(~is_blank("link")).select(
         "colecao", year_text("ano").alias("ano"), "link", "titulo", F.lit(0).alias("_l"), F.lit(1).alias("_r")
     )
