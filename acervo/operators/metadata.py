@@ -213,16 +213,19 @@ def title_variants(current: DataFrame) -> DataFrame:
     )
 
 
-def distinct_titles_estimate(meta: DataFrame, rsd: float = 0.005, exact_below: int = 2000) -> DataFrame:
+def distinct_titles_estimate(meta: DataFrame, lg_config_k: int = 16, exact_below: int = 2000) -> DataFrame:
     """Rows and approximate distinct titles per collection over all snapshots.
 
-    HyperLogLog++ (``approx_count_distinct``) gives the estimate; collections
+    A DataSketches HLL sketch per collection (``hll_sketch_agg``) gives the
+    estimate: one compact binary buffer per group, merged map-side, with a
+    relative standard error of about 0.4% at ``lg_config_k`` 16.  Collections
     whose estimate is small get an exact distinct count, which is cheap there
     because few distinct values survive the map-side aggregation.
     """
     titled = meta.filter(F.col("titulo").isNotNull()).select("colecao", "titulo")
     est = titled.groupBy("colecao").agg(
-        F.count("*").alias("rows"), F.approx_count_distinct("titulo", rsd).alias("_est")
+        F.count("*").alias("rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("titulo", lg_config_k)).alias("_est"),
     )
     small = est.filter(F.col("_est") < exact_below).select("colecao")
     exact = (

@@ -213,3 +213,25 @@ def test_text_reports(spark, tables):
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n) + 1, (q, v, lengths)
     trunc = {(p, r["full_chars"]) for p, r in recs.items() if r["texto"].endswith("... [TEXTO_TRUNCADO]") and r["tamanho_texto"] == 50020}
     assert set(map(tuple, jobs.truncated_texts(spark, tables).collect())) == trunc
+
+
+def test_distinct_titles_sketch_within_two_percent(spark, sf001):
+    """The sketch path (exact counting switched off) stays within 2% of the exact count,
+    on the landed titles and on a generated column with many distinct values."""
+    from pyspark.sql import functions as F
+
+    from acervo.operators.metadata import distinct_titles_estimate
+    from acervo.sources.tables import read_table
+
+    meta = read_table(spark, sf001, "resolution_meta")
+    many = spark.range(0, 200_000).select(
+        F.concat(F.lit("c"), (F.col("id") % 3).cast("string")).alias("colecao"),
+        F.concat(F.lit("title "), (F.col("id") % 90_001).cast("string")).alias("titulo"),
+    )
+    for df in (meta, many):
+        exact = {r[0]: r[1] for r in df.filter("titulo is not null").groupBy("colecao")
+                 .agg(F.count_distinct("titulo")).collect()}
+        got = {r["colecao"]: r["distinct_titles"] for r in distinct_titles_estimate(df, exact_below=0).collect()}
+        assert set(got) == set(exact)
+        for c, n in exact.items():
+            assert abs(got[c] - n) <= 0.02 * n, (c, got[c], n)
