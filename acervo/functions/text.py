@@ -17,14 +17,13 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-# Code points that Python's str.isspace() accepts (str.strip / str.split use
-# this set): \t \n \v \f \r, the four information separators U+001C..U+001F,
+# Code points that Python's str.isspace() accepts (str.strip and str.split
+# use this set): \t \n \v \f \r, the information separators U+001C..U+001F,
 # space, NEL, NBSP, OGHAM SPACE MARK, U+2000..U+200A, LINE and PARAGRAPH
-# SEPARATOR, NNBSP, MMSP and IDEOGRAPHIC SPACE.
-PY_SPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C\\x1D\\x1E\\x1F\\x20\\x{85}\\x{A0}\\x{1680}"
-    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-)
+# SEPARATOR, NNBSP, MMSP and IDEOGRAPHIC SPACE.  Built from the rule itself.
+PY_SPACE_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+# The same set as a Java regex character class.
+PY_SPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in PY_SPACE_CHARS) + "]"
 
 # Title used for the file name of an act without a title.
 UNTITLED_NAME = "resolucao_sem_titulo"
@@ -40,8 +39,12 @@ def col_(c) -> Column:
 
 
 def py_strip(c) -> Column:
-    """Python ``str.strip()``: remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_(c), f"^{PY_SPACE_CLASS}+|{PY_SPACE_CLASS}+$", "")
+    """Python ``str.strip()``: remove leading and trailing Unicode white space.
+
+    ``btrim`` with an explicit character set only looks at the two ends, so
+    long texts cost nothing beyond their white-space margins.
+    """
+    return F.btrim(col_(c), F.lit(PY_SPACE_CHARS))
 
 
 def collapse_space(c) -> Column:
@@ -126,7 +129,7 @@ def join_pages(pages) -> Column:
 
     Returns null when no page is left (a miss for the extraction cascade).
     """
-    kept = F.transform(F.filter(col_(pages), lambda p: py_strip(p) != F.lit("")), lambda p: py_strip(p))
+    kept = F.filter(F.transform(col_(pages), lambda p: py_strip(p)), lambda p: p != F.lit(""))
     return F.when(F.size(kept) > 0, F.array_join(kept, " "))
 
 

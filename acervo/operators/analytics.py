@@ -9,7 +9,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acervo.functions.text import PY_SPACE_CLASS, TRUNCATION_MARK, nfkd
+from acervo.functions.text import PY_SPACE_CHARS, TRUNCATION_MARK, nfkd
 from acervo.operators.common import running_counts
 
 
@@ -122,7 +122,8 @@ def nfkd_changing_class() -> str:
 
 def unicode_anomalies(texts: DataFrame) -> DataFrame:
     raw = F.col("joined")
-    odd_space_class = PY_SPACE_CLASS.replace("\\x20", "")
+    # Every white space Python knows except the plain space.
+    odd_space_class = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in PY_SPACE_CHARS if c != " ") + "]"
     changes = F.regexp_count(raw, F.lit(nfkd_changing_class()))
     odd = F.regexp_count(raw, F.lit(odd_space_class))
     astral = F.regexp_count(raw, F.lit("[\\x{10000}-\\x{10FFFF}]"))

@@ -42,9 +42,11 @@ TEXT_COLUMNS = ["path", "chave", "colecao", "ano", "nome", "texto", "tamanho_tex
 class Strategy:
     """One cascade method.
 
-    ``outputs`` holds landed per-page output ``(path, pages, alt_pages, erro)``
-    of a method that already ran; ``extract`` is a plug-in that computes the
-    same shape for the paths it is given (a decoder or OCR job).
+    ``outputs`` holds landed per-page output ``(path, metodo, pages,
+    alt_pages, erro)`` of a method that already ran, one row per path and
+    method; rows of other methods are ignored, so several strategies can
+    share one table.  ``extract`` is a plug-in that computes ``(path, pages,
+    alt_pages, erro)`` for the paths it is given (a decoder or OCR job).
     """
 
     metodo: str
@@ -58,13 +60,16 @@ def recorded_strategies(outputs: DataFrame, order: DataFrame) -> list[Strategy]:
 
     ``order`` is the fixed method table (one row per method), so reading it
     on the driver is bounded.  A method's output for a path is its newest
-    run (``ran_at``).
+    run (``ran_at``).  The newest run is picked in one aggregate over the
+    outputs of every enabled method, which all strategies share; the
+    cascade keeps only each strategy's own method from it.
     """
     methods = order.filter(F.col("habilitado")).orderBy("ordem").select("metodo", "ordem").collect()
+    enabled = outputs.filter(F.col("metodo").isin([r["metodo"] for r in methods]))
     latest = latest_by(
-        outputs, ["path", "metodo"], ["ran_at", F.xxhash64("erro", "pages", "alt_pages")], ["pages", "alt_pages", "erro"]
+        enabled, ["path", "metodo"], ["ran_at", F.xxhash64("erro", "pages", "alt_pages")], ["pages", "alt_pages", "erro"]
     )
-    return [Strategy(r["metodo"], int(r["ordem"]), outputs=latest.filter(F.col("metodo") == r["metodo"])) for r in methods]
+    return [Strategy(r["metodo"], int(r["ordem"]), outputs=latest) for r in methods]
 
 
 def _cap(c, max_pages: int | None):
@@ -95,9 +100,17 @@ def _recorded_pass(remaining: DataFrame, group: list[Strategy], max_pages: int |
     kept: the walk stops at the first success.
     """
     methods = F.array(*[F.struct(F.lit(s.metodo).alias("metodo"), F.lit(s.ordem).alias("ordem")) for s in group])
-    outputs = group[0].outputs.select("path", "metodo", "pages", "alt_pages", "erro")
-    for s in group[1:]:
-        outputs = outputs.unionByName(s.outputs.select("path", "metodo", "pages", "alt_pages", "erro"))
+    # Strategies sharing one outputs table read it once, filtered to their methods.
+    shared: dict[int, tuple[DataFrame, list[str]]] = {}
+    for s in group:
+        shared.setdefault(id(s.outputs), (s.outputs, []))[1].append(s.metodo)
+    parts = [
+        df.filter(F.col("metodo").isin(names)).select("path", "metodo", "pages", "alt_pages", "erro")
+        for df, names in shared.values()
+    ]
+    outputs = parts[0]
+    for part in parts[1:]:
+        outputs = outputs.unionByName(part)
     expanded = remaining.select("path", F.explode(methods).alias("_m")).select("path", "_m.metodo", "_m.ordem")
     tried = _evaluate(expanded.join(outputs.withColumn("_present", F.lit(True)), ["path", "metodo"], "left"), max_pages)
     # A path has at most one row per method, so this window is small.

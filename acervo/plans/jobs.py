@@ -62,8 +62,14 @@ def strategies(spark, d):
 
 
 def texts(spark, d, max_pages: int | None = None):
-    """Text records, materialized so reports over them do not repeat the cascade and NFKD."""
-    return materialize(ca.extract_texts(triaged(spark, d), strategies(spark, d), max_pages))
+    """Text records, materialized so reports over them do not repeat the cascade and NFKD.
+
+    The triage verdicts are materialized first: they are small (no payload
+    bytes) and feed both the cascade and the records, so the payload bytes
+    are read once.
+    """
+    verdicts = materialize(triaged(spark, d))
+    return materialize(ca.extract_texts(verdicts, strategies(spark, d), max_pages))
 
 
 def corpus_rows(spark, d):
@@ -291,7 +297,7 @@ def page_capped_extraction(spark, tables_dir, max_pages: int | None = 3):
 
 
 def strategy_attempt_log(spark, tables_dir):
-    return ca.attempt_log(triaged(spark, tables_dir), strategies(spark, tables_dir))
+    return ca.attempt_log(materialize(triaged(spark, tables_dir)), strategies(spark, tables_dir))
 
 
 def ocr_backlog(spark, tables_dir):
@@ -389,7 +395,8 @@ def collection_summary(spark, tables_dir):
     pages = _t(spark, tables_dir, "listing_html")
     meta = _t(spark, tables_dir, "resolution_meta")
     recs, _ = li.ingest(pages)
-    tri = triaged(spark, tables_dir)
+    # One text record per scanned payload: file counts come from the texts, so
+    # payload bytes are read once.
     txt = texts(spark, tables_dir)
     keys = pages.select("colecao").union(meta.select("colecao")).distinct()
     parts = [
@@ -397,8 +404,11 @@ def collection_summary(spark, tables_dir):
         recs.groupBy("colecao").agg(F.count("*").alias("records")),
         meta.groupBy("colecao").agg(F.count_distinct("snapshot_ts").alias("snapshots")),
         md.current_metadata(meta).groupBy("colecao").agg(F.count("*").alias("current_rows")),
-        tri.groupBy("colecao").agg(F.count("*").alias("files"), F.count_if("valido").alias("valid_files")),
-        txt.filter(~F.col("tem_erro")).groupBy("colecao").agg(F.count("*").alias("texts")),
+        txt.groupBy("colecao").agg(
+            F.count("*").alias("files"),
+            F.count_if(F.col("metodo_extracao") != F.lit("ERROR_INVALID_PDF")).alias("valid_files"),
+            F.count_if(~F.col("tem_erro")).alias("texts"),
+        ),
     ]
     out = keys
     for p in parts:

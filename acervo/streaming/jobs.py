@@ -18,7 +18,7 @@ from acervo.operators import corpus as co
 from acervo.operators import listing as li
 from acervo.operators import metadata as md
 from acervo.operators import triage as tr
-from acervo.operators.common import latest_by
+from acervo.operators.common import latest_by, materialize
 from acervo.sources.tables import SCHEMAS, read_stream, read_table
 from acervo.streaming.versioned import AppendTable, VersionedTable
 
@@ -104,7 +104,8 @@ def _merge_latest(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
 def _batch_texts(spark, tables_dir: str, payloads: DataFrame) -> DataFrame:
     strategies = ca.recorded_strategies(read_table(spark, tables_dir, "strategy_outputs"),
                                         read_table(spark, tables_dir, "strategy_order"))
-    return ca.extract_texts(tr.triage(payloads), strategies).select(*ca.TEXT_COLUMNS)
+    # Verdicts hold no payload bytes; materializing them reads the batch's files once.
+    return ca.extract_texts(materialize(tr.triage(payloads)), strategies).select(*ca.TEXT_COLUMNS)
 
 
 def incremental_texts(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,

@@ -235,3 +235,28 @@ def test_distinct_titles_sketch_within_two_percent(spark, sf001):
         assert set(got) == set(exact)
         for c, n in exact.items():
             assert abs(got[c] - n) <= 0.02 * n, (c, got[c], n)
+
+
+def test_collection_summary(spark, tables):
+    pages, snaps, newest = defaultdict(set), defaultdict(set), {}
+    for r in brute.rows(tables, "listing_html"):
+        pages[r["colecao"]].add((r["ano"], r["pagina"]))
+    meta = brute.rows(tables, "resolution_meta")
+    for r in meta:
+        snaps[r["colecao"]].add(r["snapshot_ts"])
+        newest[r["colecao"]] = max(newest.get(r["colecao"], r["snapshot_ts"]), r["snapshot_ts"])
+    current = defaultdict(set)
+    for r in meta:
+        if r["snapshot_ts"] == newest[r["colecao"]]:
+            current[r["colecao"]].add(tuple((k, v) for k, v in sorted(r.items()) if k != "row_id"))
+    records = Counter(rec[0] for rec in brute.listing_records(tables))
+    tri = brute.triage(tables)
+    files = Counter(t["colecao"] for t in tri.values())
+    valid = Counter(t["colecao"] for t in tri.values() if t["valido"])
+    recs, _ = brute.texts(tables)
+    ok = Counter(r["colecao"] for r in recs.values() if not r["tem_erro"])
+    want = {
+        (c, len(pages[c]), records[c], len(snaps[c]), len(current[c]), files[c], valid[c], ok[c])
+        for c in set(pages) | set(snaps)
+    }
+    assert set(map(tuple, jobs.collection_summary(spark, tables).collect())) == want
