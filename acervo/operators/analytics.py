@@ -6,10 +6,16 @@ import sys
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
-from acervo.functions.text import PY_SPACE_CHARS, TRUNCATION_MARK, nfkd
+from acervo.functions.text import PY_SPACE_CHARS, TRUNCATION_MARK
 from acervo.operators.common import running_counts
 
 
@@ -98,39 +104,59 @@ def exact_duplicates(texts: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def nfkd_changing_class() -> str:
-    """A regex class of every code point that NFKD changes, built from unicodedata."""
-    ranges, start, prev = [], None, None
+def _code_point_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Per-code-point flags, built once per Python worker from unicodedata:
+    does NFKD change the code point, and is it white space other than U+0020."""
+    changes = np.zeros(sys.maxunicode + 1, dtype=bool)
     for cp in range(sys.maxunicode + 1):
-        if 0xD800 <= cp <= 0xDFFF:
-            changed = False
-        else:
+        if not 0xD800 <= cp <= 0xDFFF:
             ch = chr(cp)
-            changed = unicodedata.normalize("NFKD", ch) != ch
-        if changed:
-            if start is None:
-                start = cp
-            prev = cp
-        elif start is not None:
-            ranges.append((start, prev))
-            start = None
-    if start is not None:
-        ranges.append((start, prev))
-    body = "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges)
-    return f"[{body}]"
+            changes[cp] = unicodedata.normalize("NFKD", ch) != ch
+    odd = np.zeros(sys.maxunicode + 1, dtype=bool)
+    odd[[ord(c) for c in PY_SPACE_CHARS if c != " "]] = True
+    return changes, odd
+
+
+_ANOMALY_COUNTS = T.StructType([
+    T.StructField("nfkd_changes", T.LongType()),
+    T.StructField("odd_spaces", T.LongType()),
+    T.StructField("astral", T.LongType()),
+    T.StructField("changed", T.BooleanType()),
+])
+
+
+@pandas_udf(_ANOMALY_COUNTS)
+def anomaly_counts(texts: pd.Series) -> pd.DataFrame:
+    """Per text: code points NFKD changes, odd white space, astral code points,
+    and whether the whole text changes under NFKD (Arrow-batched, NumPy lookups)."""
+    changes, odd = _code_point_tables()
+    arr = pa.array(texts, type=pa.large_string(), from_pandas=True)
+    changed = pc.not_equal(pc.utf8_normalize(arr, "NFKD"), arr).to_pandas()
+    n_changes, n_odd, n_astral = [], [], []
+    for t in texts:
+        if t is None:
+            n_changes.append(None)
+            n_odd.append(None)
+            n_astral.append(None)
+            continue
+        cps = np.frombuffer(t.encode("utf-32-le"), dtype=np.uint32)
+        n_changes.append(int(changes[cps].sum()))
+        n_odd.append(int(odd[cps].sum()))
+        n_astral.append(int((cps > 0xFFFF).sum()))
+    return pd.DataFrame({"nfkd_changes": n_changes, "odd_spaces": n_odd, "astral": n_astral, "changed": changed})
 
 
 def unicode_anomalies(texts: DataFrame) -> DataFrame:
+    """Successful texts whose winning joined text (before cleaning) changes
+    under NFKD or holds white space other than U+0020.
+
+    A text can change under NFKD with no single changing code point
+    (combining marks reordered), hence the whole-text comparison.
+    """
     raw = F.col("joined")
-    # Every white space Python knows except the plain space.
-    odd_space_class = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in PY_SPACE_CHARS if c != " ") + "]"
-    changes = F.regexp_count(raw, F.lit(nfkd_changing_class()))
-    odd = F.regexp_count(raw, F.lit(odd_space_class))
-    astral = F.regexp_count(raw, F.lit("[\\x{10000}-\\x{10FFFF}]"))
     rows = texts.filter(F.col("metodo_extracao").startswith("SUCCESS_") & raw.isNotNull()).select(
-        "path", changes.cast("long").alias("nfkd_changes"), odd.cast("long").alias("odd_spaces"),
-        astral.cast("long").alias("astral"), (nfkd(raw) != raw).alias("_changed"),
+        "path", anomaly_counts(raw).alias("_a")
+    )
+    return rows.filter(F.col("_a.changed") | (F.col("_a.odd_spaces") > 0)).select(
+        "path", "_a.nfkd_changes", "_a.odd_spaces", "_a.astral"
     )
-    # A text can change under NFKD with no single changing code point
-    # (combining marks reordered), hence the whole-text comparison.
-    return rows.filter(F.col("_changed") | (F.col("odd_spaces") > 0)).drop("_changed")
