@@ -108,6 +108,8 @@ def partial_snapshot_checkpoints(spark, tables_dir):
     """Cumulative record counts per group of five years; each group's records are
     appended durably (one write per group, newest years first) before the next."""
     recs, _ = li.ingest(_t(spark, tables_dir, "listing_html"))
+    # Records are materialized once, so each group's write is a filtered scan.
+    recs = materialize(recs)
     out = new_run_dir(spark, "partial_snapshot_checkpoints")
     grouped = recs.withColumn("group_no", li.group_of_year(F.col("ano")))
     for g in range(1, (li.LAST_YEAR - li.FIRST_YEAR) // 5 + 2):
