@@ -20,7 +20,7 @@ from acervo.operators import metadata as md
 from acervo.operators import triage as tr
 from acervo.operators.common import latest_by, materialize
 from acervo.sources.tables import SCHEMAS, read_stream, read_table
-from acervo.streaming.versioned import AppendTable, VersionedTable
+from acervo.streaming.versioned import AppendTable, PartitionedTable, VersionedTable
 
 
 def _drive(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -42,19 +42,21 @@ def listing_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str,
     rebuilds the records from the state, so a later fetch or a newly landed
     earlier empty page revises records emitted before.
     """
-    pages_state = VersionedTable(spark, f"{state_dir}/pages")
+    parsed_schema = li.parse_pages(li.latest_pages(spark.createDataFrame([], SCHEMAS["listing_html"]))).schema
+    pages_state = PartitionedTable(spark, f"{state_dir}/pages", ["colecao", "ano"], parsed_schema)
     records_table = VersionedTable(spark, f"{state_dir}/records")
 
     def handle(batch: DataFrame, batch_id: int):
         if records_table.committed(batch_id):
             return
-        parsed = li.parse_pages(li.latest_pages(batch))
-        prev = pages_state.latest()
-        merged = parsed if prev is None else prev.unionByName(parsed)
-        state = latest_by(merged, li.PAGE_KEY, ["fetched_at", "fetch_id"],
-                          [c for c in parsed.columns if c not in li.PAGE_KEY])
         if not pages_state.committed(batch_id):
-            pages_state.commit(batch_id, state)
+            # Parsed once; only the (colecao, ano) partitions of this batch are rewritten.
+            parsed = materialize(li.parse_pages(li.latest_pages(batch)))
+            prev = pages_state.touched(parsed)
+            merged = parsed if prev is None else prev.unionByName(parsed)
+            state = latest_by(merged, li.PAGE_KEY, ["fetched_at", "fetch_id"],
+                              [c for c in parsed.columns if c not in li.PAGE_KEY])
+            pages_state.replace(batch_id, materialize(state))
         current = pages_state.latest()
         records = li.records(li.kept_pages(current, li.year_stops(current)))
         records_table.commit(batch_id, records)
@@ -126,18 +128,35 @@ def incremental_texts(spark: SparkSession, tables_dir: str, state_dir: str, chec
     return _drive(stream, handle, checkpoint, available_now), out
 
 
+def _keyed_texts(texts: DataFrame) -> DataFrame:
+    """One text per chave (largest path wins), with the collection taken from the key."""
+    return co.last_write_wins(texts).withColumn("colecao", F.substring_index("chave", "/", 1))
+
+
+def _text_key_table(spark: SparkSession, tables_dir: str, base: str) -> PartitionedTable:
+    """Texts by key, partitioned by (colecao, ano) as the key is: a batch of newly
+    landed files rewrites only the year folders it holds."""
+    schema = _keyed_texts(_batch_texts(spark, tables_dir, spark.createDataFrame([], SCHEMAS["pdf_files"]))).schema
+    return PartitionedTable(spark, base, ["colecao", "ano"], schema)
+
+
+def _upsert_texts(table: PartitionedTable, batch_id: int, fresh: DataFrame) -> None:
+    fresh = materialize(fresh)
+    prev = table.touched(fresh)
+    merged = fresh if prev is None else prev.unionByName(fresh)
+    state = latest_by(merged, ["chave"], ["path"], [c for c in fresh.columns if c != "chave"])
+    table.replace(batch_id, materialize(state))
+
+
 def text_upsert(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
                 max_files_per_trigger: int | None = None, available_now: bool = True):
     """One text per chave across batches: the record with the largest path wins."""
-    table = VersionedTable(spark, f"{state_dir}/texts_by_key")
+    table = _text_key_table(spark, tables_dir, f"{state_dir}/texts_by_key")
 
     def handle(batch: DataFrame, batch_id: int):
         if table.committed(batch_id):
             return
-        fresh = co.last_write_wins(_batch_texts(spark, tables_dir, batch))
-        prev = table.latest()
-        merged = fresh if prev is None else prev.unionByName(fresh)
-        table.commit(batch_id, latest_by(merged, ["chave"], ["path"], [c for c in fresh.columns if c != "chave"]))
+        _upsert_texts(table, batch_id, _keyed_texts(_batch_texts(spark, tables_dir, batch)))
 
     stream = read_stream(spark, tables_dir, "pdf_files", max_files_per_trigger)
     return _drive(stream, handle, checkpoint, available_now), table
@@ -154,7 +173,7 @@ def corpus_refresh(spark: SparkSession, tables_dir: str, state_dir: str, checkpo
     appended, so it cannot hold a row twice.
     """
     meta_state = VersionedTable(spark, f"{state_dir}/current_metadata")
-    text_state = VersionedTable(spark, f"{state_dir}/texts_by_key")
+    text_state = _text_key_table(spark, tables_dir, f"{state_dir}/texts_by_key")
     corpus_table = VersionedTable(spark, f"{state_dir}/corpus")
     meta_cols = [f.name for f in SCHEMAS["resolution_meta"].fields]
     pdf_cols = [f.name for f in SCHEMAS["pdf_files"].fields]
@@ -178,11 +197,8 @@ def corpus_refresh(spark: SparkSession, tables_dir: str, state_dir: str, checkpo
             meta_rows = new_meta if prev_meta is None else prev_meta.unionByName(new_meta)
             if not meta_state.committed(batch_id):
                 meta_state.commit(batch_id, md.current_metadata(meta_rows))
-            fresh = co.last_write_wins(_batch_texts(spark, tables_dir, new_pdf))
-            prev_text = text_state.latest()
-            merged = fresh if prev_text is None else prev_text.unionByName(fresh)
             if not text_state.committed(batch_id):
-                text_state.commit(batch_id, latest_by(merged, ["chave"], ["path"], [c for c in fresh.columns if c != "chave"]))
+                _upsert_texts(text_state, batch_id, _keyed_texts(_batch_texts(spark, tables_dir, new_pdf)))
             plan = aq.plan_rows(meta_state.latest(), None)
             corpus_table.commit(batch_id, co.attach_texts(plan, text_state.latest()))
         finally:

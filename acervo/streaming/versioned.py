@@ -65,3 +65,53 @@ class AppendTable(VersionedTable):
         if self.schema is not None:
             reader = reader.schema(self.schema)
         return reader.parquet(*paths)
+
+
+class PartitionedTable:
+    """A keyed state table partitioned by ``partition_by``; each micro-batch
+    replaces only the partitions it touches.
+
+    ``replace(batch_id, df)`` overwrites exactly the partitions present in
+    ``df`` (dynamic partition overwrite) and then creates the marker
+    ``_commits/<batch_id>``, so a batch costs what it touches, not the whole
+    state.  ``df`` must hold the complete new content of each partition it
+    names, and a partition never becomes empty (keys are only added or
+    revised).  A batch replayed before its marker recomputes the same
+    partitions from the same inputs, which leaves the table unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, partition_by: list[str], schema):
+        self.spark, self.base = spark, base.rstrip("/")
+        self.partition_by, self.schema = list(partition_by), schema
+        self.data = f"{self.base}/data"
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.base}/{_COMMITS}/{batch_id:012d}"
+
+    def committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, self._marker(batch_id))
+
+    def batches(self) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.base}/{_COMMITS}") if n.isdigit())
+
+    def latest(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.data):
+            return None
+        return self.spark.read.schema(self.schema).parquet(self.data).select(*self.schema.fieldNames())
+
+    def touched(self, keys: DataFrame) -> DataFrame | None:
+        """Current rows of the partitions named in ``keys`` (partition columns);
+        the semi-join on partition columns lets dynamic partition pruning skip the rest."""
+        current = self.latest()
+        if current is None:
+            return None
+        return current.join(keys.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
+
+    def replace(self, batch_id: int, df: DataFrame) -> None:
+        (
+            df.select(*self.schema.fieldNames()).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partition_by)
+            .parquet(self.data)
+        )
+        write_text(self.spark, self._marker(batch_id), self.data)

@@ -85,3 +85,35 @@ def test_replayed_batch_is_skipped(spark, landing):
     assert t.committed(0) and not t.committed(1)
     t.commit(1, spark.range(5))
     assert t.latest().count() == 5 and t.batches() == [0, 1]
+
+
+def test_partitioned_table_rewrites_only_touched_partitions(spark):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from acervo.operators.common import latest_by
+    from acervo.streaming.versioned import PartitionedTable
+
+    base = tempfile.mkdtemp(prefix="acervo-partitioned-")
+    schema = "k string, v long, c string, y string"
+    t = PartitionedTable(spark, base, ["c", "y"], spark.createDataFrame([], schema).schema)
+    assert t.latest() is None
+    t.replace(0, spark.createDataFrame([("a", 1, "c1", "2020"), ("b", 2, "c1", "2021"), ("d", 3, "c2", "2020")], schema))
+    untouched = sorted(glob.glob(f"{base}/data/c=c1/y=2021/*.parquet") + glob.glob(f"{base}/data/c=c2/y=2020/*.parquet"))
+
+    def upsert(batch_id, fresh):
+        prev = t.touched(fresh)
+        merged = fresh if prev is None else prev.unionByName(fresh)
+        t.replace(batch_id, latest_by(merged, ["k"], ["v"], ["v", "c", "y"]).checkpoint())
+
+    fresh = spark.createDataFrame([("a", 5, "c1", "2020"), ("e", 6, "c1", "2020")], schema)
+    upsert(1, fresh)
+    want = {("a", 5, "c1", "2020"), ("e", 6, "c1", "2020"), ("b", 2, "c1", "2021"), ("d", 3, "c2", "2020")}
+    assert {tuple(r) for r in t.latest().collect()} == want
+    assert sorted(glob.glob(f"{base}/data/c=c1/y=2021/*.parquet") + glob.glob(f"{base}/data/c=c2/y=2020/*.parquet")) == untouched
+    # Applying the same batch again (as a replay after a failure before its marker) changes nothing.
+    upsert(2, fresh)
+    assert {tuple(r) for r in t.latest().collect()} == want
+    assert t.batches() == [0, 1, 2]
+    assert t.latest().filter(F.col("y") == "2020").count() == 3
