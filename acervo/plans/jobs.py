@@ -31,8 +31,14 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return it read back with the same schema and column order."""
-    writer = df.write.mode("errorifexists")
+    """Write ``df`` as Parquet at ``path`` and return it read back with the same schema and column order.
+
+    A partitioned write is rebalanced on its partition columns first: AQE
+    sizes the write tasks to the advisory partition size and splits a hot
+    partition value over several tasks, so each folder gets a few files of
+    useful size instead of one small file per task.
+    """
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
