@@ -27,6 +27,8 @@ from acervo.session import checkpoint_dir
 # At most rows/HOT_KEY_ROWS keys can be hot, which bounds the broadcast set.
 HOT_KEY_ROWS = 50_000
 SALT_BUCKETS = 32
+# Largest hot-key set that is broadcast; a larger one is joined by a shuffle.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], cols: Sequence[str]) -> DataFrame:
@@ -55,20 +57,24 @@ def skew_safe_join(
     Left rows of hot keys are spread over ``buckets`` salts (a deterministic
     hash of ``salt_cols``); right rows of hot keys are replicated once per
     salt.  Other keys keep salt 0, so only hot keys pay for replication.  The
-    hot-key set is broadcast: it holds at most ``rows / threshold`` keys.
+    hot-key set (at most ``rows / threshold`` keys) is materialized and
+    counted; it is broadcast only when it holds at most
+    ``MAX_BROADCAST_KEYS`` keys, else it is joined by a shuffle.
     ``how`` must keep left rows whole: inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"skew_safe_join does not support how={how!r}")
-    hot = hot_keys(left, keys, threshold).withColumn("_hot", F.lit(True))
+    hot = materialize(hot_keys(left, keys, threshold).withColumn("_hot", F.lit(True)))
+    if hot.count() <= MAX_BROADCAST_KEYS:
+        hot = F.broadcast(hot)
     salt_src = [F.col(c) for c in (salt_cols or left.columns)]
     left_s = (
-        left.join(F.broadcast(hot), list(keys), "left")
+        left.join(hot, list(keys), "left")
         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_src), F.lit(buckets))).otherwise(F.lit(0)))
         .drop("_hot")
     )
     right_s = (
-        right.join(F.broadcast(hot), list(keys), "left")
+        right.join(hot, list(keys), "left")
         .withColumn(
             "_salt",
             F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
