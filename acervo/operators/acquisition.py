@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acervo.functions.text import download_link, file_name, year_text
+from acervo.functions.text import download_link, file_name, link_form, link_host, year_text
 from acervo.operators.common import latest_by, running_counts, skew_safe_join
 
 PLAN_COLUMNS = ["row_id", "colecao", "seq", "ano_dir", "nome", "target", "download_url", "action"]
@@ -240,3 +240,22 @@ def retry_statistics(responses: DataFrame) -> DataFrame:
     return per_url.join(before, "requested_url").select(
         "requested_url", "attempts", "succeeded", "failures_before_success", "last_status"
     )
+
+
+def ledger_by_host(ledger: DataFrame) -> DataFrame:
+    """Download outcomes per collection, link host and link form.
+
+    ``non_pdf`` counts successful transfers whose newest response declared a
+    content type without 'pdf' (an HTML error page or a generic binary), so
+    hosts that fail or serve the wrong content stand out.
+    """
+    o = F.col("outcome")
+    ct = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
+    return ledger.groupBy("colecao", link_host("link").alias("host"), link_form("link").alias("form")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(o == SUCCESS).alias("sucessos"),
+        F.count_if(o == ERROR).alias("erros"),
+        F.count_if(o == SKIPPED).alias("pulados"),
+        F.count_if(o == PENDING).alias("pendentes"),
+        F.count_if((o == SUCCESS) & ~ct.contains("pdf")).alias("non_pdf"),
+    )

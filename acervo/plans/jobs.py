@@ -255,6 +255,11 @@ def download_retry_queue(spark, tables_dir):
     return aq.retry_queue(ledger_rows(spark, tables_dir), _t(spark, tables_dir, "fetch_responses"))
 
 
+def ledger_by_host(spark, tables_dir):
+    """Download outcomes per collection, link host and link form."""
+    return aq.ledger_by_host(ledger_rows(spark, tables_dir))
+
+
 def content_type_warnings(spark, tables_dir):
     return aq.content_type_warnings(_t(spark, tables_dir, "fetch_responses"))
 

@@ -260,3 +260,36 @@ def test_collection_summary(spark, tables):
         for c in set(pages) | set(snaps)
     }
     assert set(map(tuple, jobs.collection_summary(spark, tables).collect())) == want
+
+
+def test_ledger_by_host(spark, tables):
+    from acervo.operators import reference_sql
+
+    cols, ledger = duck(tables, reference_sql()["download_ledger"])
+    ledger = [dict(zip(cols, r)) for r in ledger]
+    link = {r["row_id"]: r["link"] for r in brute.rows(tables, "resolution_meta")}
+    newest = {}
+    for r in brute.rows(tables, "fetch_responses"):
+        k = r["requested_url"]
+        if k not in newest or (r["requested_at"], r["response_id"]) > (newest[k]["requested_at"], newest[k]["response_id"]):
+            newest[k] = r
+
+    def host(x):
+        return "" if not x or "://" not in x else x.split("://", 1)[1].split("/", 1)[0].lower()
+
+    def form(x):
+        if not x:
+            return "empty"
+        return "view" if "/view" in x else "pdf" if x.lower().endswith(".pdf") else "other"
+
+    want = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for r in ledger:
+        lk = link[r["row_id"]]
+        url = lk.replace("/view", "/@@download/file") if lk else None
+        ct = ((newest.get(url) or {}).get("content_type") or "").lower()
+        acc = want[(r["colecao"], host(lk), form(lk))]
+        acc[0] += 1
+        acc[1 + ["sucesso", "erro", "pulado", "pendente"].index(r["outcome"])] += 1
+        acc[5] += r["outcome"] == "sucesso" and "pdf" not in ct
+    got = {(r[0], r[1], r[2]): list(r[3:]) for r in jobs.ledger_by_host(spark, tables).collect()}
+    assert got == dict(want)
