@@ -5,9 +5,11 @@ Plan:
 1. exact copies collapse first (SHA-256 of the text), so a text saved under
    many names is signed and bucketed once;
 2. each distinct text gets a MinHash signature of ``bands * rows`` values
-   over its 5-word shingles: shingle hashes (xxhash64) come from JVM
-   array functions, the signature from one vectorized NumPy pass per text
-   (multiply-add hashing, then a column-wise minimum) in an Arrow UDF;
+   over its 5-word shingles, in one Arrow-batched UDF: the shingles are
+   hashed with xxhash64 in one linear pass over the words, the signature is
+   one vectorized NumPy pass (multiply-add hashing, then a column-wise
+   minimum).  Spark's array functions would re-split the text for every
+   window inside the lambda, which is quadratic in the text length;
 3. texts sharing any band bucket are candidates (an equi-join on
    (band, bucket), never a cross join);
 4. candidates are verified with the exact Jaccard of their shingle-hash
