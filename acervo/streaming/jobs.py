@@ -66,42 +66,64 @@ def listing_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str,
 
 
 # ------------------------------------------------------------------ ledger
+_RESPONSE_COLS = ["response_id", "requested_at", "http_status", "erro", "content_length", "content_type",
+                  "content_disposition"]
+_LEDGER_PARTS = ["colecao", "ano_dir"]
+
+
 def ledger_stream(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the download ledger current as downloader responses arrive.
 
     The plan is computed once from the static metadata and files and
-    persisted; the state is the newest response per URL.
+    persisted.  The newest response per URL and the ledger are both kept
+    per (colecao, year folder): first success wins per target, and a target
+    lies in one year folder, so a partition's ledger depends only on its
+    own plan rows and the responses to their URLs.  A batch rewrites only
+    the partitions whose URLs it answered; the first batch writes every
+    partition, so every plan row is in the ledger from the start.
     """
     plan_table = VersionedTable(spark, f"{state_dir}/plan")
     if not plan_table.batches():
         plan_table.commit(0, aq.plan_rows(md.current_metadata(read_table(spark, tables_dir, "resolution_meta")),
                                           read_table(spark, tables_dir, "pdf_files")))
-    latest_table = VersionedTable(spark, f"{state_dir}/latest_responses")
-    ledger_table = VersionedTable(spark, f"{state_dir}/ledger")
+    plan = plan_table.latest()
+    no_responses = spark.createDataFrame([], SCHEMAS["fetch_responses"])
+    state_schema = plan.select(*_LEDGER_PARTS, "download_url").join(
+        no_responses.select(F.col("requested_url").alias("download_url"), *_RESPONSE_COLS), "download_url"
+    ).select(*_LEDGER_PARTS, "download_url", *_RESPONSE_COLS).schema
+    latest_table = PartitionedTable(spark, f"{state_dir}/latest_responses", _LEDGER_PARTS, state_schema)
+    ledger_table = PartitionedTable(spark, f"{state_dir}/ledger", _LEDGER_PARTS,
+                                    aq.ledger_rows(plan, no_responses).schema)
 
     def handle(batch: DataFrame, batch_id: int):
         if ledger_table.committed(batch_id):
             return
-        latest = _merge_latest(latest_table.latest(), batch)
+        urls = plan.filter(F.col("download_url").isNotNull()).select(*_LEDGER_PARTS, "download_url").distinct()
+        tagged = materialize(
+            batch.select(F.col("requested_url").alias("download_url"), *_RESPONSE_COLS).join(urls, "download_url")
+        )
+        first = ledger_table.latest() is None
+        touched = materialize((plan if first else tagged).select(*_LEDGER_PARTS).distinct())
         if not latest_table.committed(batch_id):
-            latest_table.commit(batch_id, latest)
-        ledger = aq.ledger_from_latest(plan_table.latest(), latest_table.latest().drop("requested_at"))
-        ledger_table.commit(batch_id, ledger)
+            prev = latest_table.touched(touched)
+            rows = tagged if prev is None else prev.unionByName(tagged)
+            latest_table.replace(batch_id, materialize(
+                latest_by(rows, [*_LEDGER_PARTS, "download_url"], ["requested_at", "response_id"], _RESPONSE_COLS)
+            ))
+        # A URL shared by two year folders carries the same newest response in both.
+        newest = latest_by(latest_table.touched(touched).drop(*_LEDGER_PARTS), ["download_url"],
+                           ["requested_at", "response_id"], _RESPONSE_COLS)
+        ledger = aq.ledger_from_latest(
+            plan.join(touched, _LEDGER_PARTS, "left_semi"),
+            newest.withColumnRenamed("download_url", "requested_url").drop("requested_at"),
+        )
+        ledger_table.replace(batch_id, materialize(ledger))
 
     stream = read_stream(spark, tables_dir, "fetch_responses", max_files_per_trigger)
     return _drive(stream, handle, checkpoint, available_now), ledger_table
 
 
-def _merge_latest(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Newest response per URL over the previous state and a batch of responses."""
-    cols = ["response_id", "requested_at", "http_status", "erro", "content_length", "content_type", "content_disposition"]
-    rows = batch.select("requested_url", *cols)
-    if prev is not None:
-        rows = prev.select("requested_url", *cols).unionByName(rows)
-    return latest_by(rows, ["requested_url"], ["requested_at", "response_id"], cols)
-
-
 # -------------------------------------------------------------------- texts
 def _batch_texts(spark, tables_dir: str, payloads: DataFrame) -> DataFrame:
     strategies = ca.recorded_strategies(read_table(spark, tables_dir, "strategy_outputs"),

@@ -11,12 +11,15 @@ from acervo.sources.tables import SCHEMAS
 from acervo.streaming import jobs as st
 
 
-@pytest.fixture(scope="module")
-def landing(spark, sf001):
-    """The sf0.01 tables rewritten as folders of several part files each."""
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def landing(request, spark, sf001, odd_dir):
+    """The sf0.01 (or odd-rows) tables rewritten as folders of several part files each."""
+    source = sf001 if request.param == "sf0.01" else odd_dir
+    if source is None:
+        pytest.skip("no odd-rows copy")
     root = tempfile.mkdtemp(prefix="acervo-landing-")
     for name, schema in SCHEMAS.items():
-        df = spark.read.schema(schema).parquet(os.path.join(sf001, f"{name}.parquet"))
+        df = spark.read.schema(schema).parquet(os.path.join(source, f"{name}.parquet"))
         df.repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
 
