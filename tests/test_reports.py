@@ -293,3 +293,93 @@ def test_ledger_by_host(spark, tables):
         acc[5] += r["outcome"] == "sucesso" and "pdf" not in ct
     got = {(r[0], r[1], r[2]): list(r[3:]) for r in jobs.ledger_by_host(spark, tables).collect()}
     assert got == dict(want)
+
+
+def current_rows(tables):
+    """Current metadata: each collection's newest snapshot, copies (row_id aside) counted once."""
+    meta = brute.rows(tables, "resolution_meta")
+    newest = {}
+    for r in meta:
+        newest[r["colecao"]] = max(newest.get(r["colecao"], r["snapshot_ts"]), r["snapshot_ts"])
+    best = {}
+    for r in meta:
+        if r["snapshot_ts"] == newest[r["colecao"]]:
+            k = tuple((c, v) for c, v in sorted(r.items()) if c != "row_id")
+            best[k] = min(best.get(k, r["row_id"]), r["row_id"])
+    return [dict(k, row_id=rid) for k, rid in best.items()]
+
+
+def test_title_variants(spark, tables):
+    groups = defaultdict(list)
+    for r in current_rows(tables):
+        t = r["titulo"]
+        if t is None or t == "":
+            continue
+        groups[(r["colecao"], " ".join(unicodedata.normalize("NFKD", t).lower().split()))].append(t)
+    want = {(c, n, len(set(ts)), len(ts)) for (c, n), ts in groups.items() if len(set(ts)) >= 2}
+    assert set(map(tuple, jobs.title_variants(spark, tables).collect())) == want
+
+
+def test_ocr_backlog(spark, tables):
+    recs, _ = brute.texts(tables)
+    ocr_ok = {r["path"] for r in brute.rows(tables, "strategy_outputs")
+              if r["metodo"] == "ocr" and r["erro"] is None and r["pages"] is not None}
+    want = {(p, r["chave"], r["length"], r["page_markers"], p in ocr_ok)
+            for p, r in recs.items() if r["metodo_extracao"] == "ERROR_ALL_METHODS_FAILED"}
+    assert set(map(tuple, jobs.ocr_backlog(spark, tables).collect())) == want
+
+
+def test_corpus_completeness_by_year(spark, tables):
+    from acervo.operators import reference_sql
+
+    rows, _, plan = corpus(tables)
+    cols, ledger = duck(tables, reference_sql()["download_ledger"])
+    outcome = {dict(zip(cols, r))["row_id"]: dict(zip(cols, r))["outcome"] for r in ledger}
+    landed = {"/".join(r["path"].split("/")[-3:]) for r in brute.rows(tables, "pdf_files") if r["path"].count("/") >= 3}
+    text_ok = {r["row_id"] for r in rows if r["tem_erro"] is False}
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for p in plan:
+        acc = want[(p["colecao"], p["ano_dir"])]
+        acc[0] += 1
+        acc[1] += p["download_url"] is not None
+        acc[2] += outcome[p["row_id"]] == "sucesso" or p["action"] == "skip_existing"
+        acc[3] += p["target"] in landed
+        acc[4] += p["row_id"] in text_ok
+    got = {(r[0], r[1]): list(r[2:]) for r in jobs.corpus_completeness_by_year(spark, tables).collect()}
+    assert got == dict(want)
+
+
+def test_listing_year_status(spark, tables):
+    st = states(tables)
+    years = defaultdict(list)
+    for (c, a, p), (_, s) in st.items():
+        years[(c, a)].append((p, s))
+    want = set()
+    for (c, a), pages in years.items():
+        empties = sorted(p for p, s in pages if s[2])
+        first = empties[0] if empties else None
+        failed = first is not None and dict(pages)[first][0]
+        want.add((c, a, first, max(p for p, _ in pages), failed))
+    assert set(map(tuple, jobs.listing_year_status(spark, tables).collect())) == want
+
+
+def test_title_variants_on_built_rows(spark):
+    from acervo.operators.metadata import title_variants
+
+    # Made-up titles: case, white space and a ligature (NFKD) variant of one act; null and empty titles;
+    # a repeated identical title that is not a variant.
+    df = spark.createDataFrame(
+        [("c", "Resolução Nº 1"), ("c", "resolução  nº 1"), ("c", "RESOLUÇÃO\tNº 1 "), ("c", "Resolução Nº 1"),
+         ("c", "Oﬁcio 2"), ("c", "Ofício 2"), ("c", "Ofício 2"), ("c", None), ("c", ""), ("d", "resolução nº 1")],
+        "colecao string, titulo string",
+    )
+    got = {(r["colecao"], r["normal_title"]): (r["variants"], r["rows"]) for r in title_variants(df).collect()}
+    want = {}
+    groups = defaultdict(list)
+    for c, t in df.collect():
+        if t:
+            groups[(c, " ".join(unicodedata.normalize("NFKD", t).lower().split()))].append(t)
+    for k, ts in groups.items():
+        if len(set(ts)) >= 2:
+            want[k] = (len(set(ts)), len(ts))
+    assert got == want and len(want) == 1
