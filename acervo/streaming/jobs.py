@@ -39,27 +39,32 @@ def listing_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str,
 
     State: the latest parsed fetch per page.  Each batch parses only its own
     pages, merges them into the state by (fetched_at, fetch_id), and
-    rebuilds the records from the state, so a later fetch or a newly landed
-    earlier empty page revises records emitted before.
+    rebuilds the records of the years it touched from the state, so a later
+    fetch or a newly landed earlier empty page revises records emitted
+    before.  The stop rule works per collection and year, so both tables are
+    partitioned by (colecao, ano) and a batch rewrites only its years.
     """
-    parsed_schema = li.parse_pages(li.latest_pages(spark.createDataFrame([], SCHEMAS["listing_html"]))).schema
-    pages_state = PartitionedTable(spark, f"{state_dir}/pages", ["colecao", "ano"], parsed_schema)
-    records_table = VersionedTable(spark, f"{state_dir}/records")
+    no_pages = li.parse_pages(li.latest_pages(spark.createDataFrame([], SCHEMAS["listing_html"])))
+    pages_state = PartitionedTable(spark, f"{state_dir}/pages", ["colecao", "ano"], no_pages.schema)
+    records_table = PartitionedTable(spark, f"{state_dir}/records", ["colecao", "ano"],
+                                     li.records(li.kept_pages(no_pages, li.year_stops(no_pages))).schema)
 
     def handle(batch: DataFrame, batch_id: int):
         if records_table.committed(batch_id):
             return
+        # Parsed once; only the (colecao, ano) partitions of this batch are rewritten,
+        # in the page state and in the records (which may become empty for a year).
+        parsed = materialize(li.parse_pages(li.latest_pages(batch)))
+        touched = materialize(parsed.select("colecao", "ano").distinct())
         if not pages_state.committed(batch_id):
-            # Parsed once; only the (colecao, ano) partitions of this batch are rewritten.
-            parsed = materialize(li.parse_pages(li.latest_pages(batch)))
-            prev = pages_state.touched(parsed)
+            prev = pages_state.touched(touched)
             merged = parsed if prev is None else prev.unionByName(parsed)
             state = latest_by(merged, li.PAGE_KEY, ["fetched_at", "fetch_id"],
                               [c for c in parsed.columns if c not in li.PAGE_KEY])
             pages_state.replace(batch_id, materialize(state))
-        current = pages_state.latest()
+        current = pages_state.touched(touched)
         records = li.records(li.kept_pages(current, li.year_stops(current)))
-        records_table.commit(batch_id, records)
+        records_table.replace(batch_id, materialize(records), partitions=touched)
 
     stream = read_stream(spark, tables_dir, "listing_html", max_files_per_trigger)
     return _drive(stream, handle, checkpoint, available_now), records_table

@@ -5,10 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from acervo.session import list_names, path_exists, read_text, write_text
 
 _COMMITS = "_commits"
+# Column of the marker rows that keep an emptied partition replaceable.
+_HIDDEN = "_partition_marker"
 
 
 class VersionedTable:
@@ -75,9 +79,11 @@ class PartitionedTable:
     ``df`` (dynamic partition overwrite) and then creates the marker
     ``_commits/<batch_id>``, so a batch costs what it touches, not the whole
     state.  ``df`` must hold the complete new content of each partition it
-    names, and a partition never becomes empty (keys are only added or
-    revised).  A batch replayed before its marker recomputes the same
-    partitions from the same inputs, which leaves the table unchanged.
+    names.  To empty a partition, name it in ``partitions``: every partition
+    listed there gets one hidden marker row, so it is replaced even when
+    ``df`` holds no row for it; readers never see marker rows.  A batch
+    replayed before its marker recomputes the same partitions from the same
+    inputs, which leaves the table unchanged.
     """
 
     def __init__(self, spark: SparkSession, base: str, partition_by: list[str], schema):
@@ -97,7 +103,9 @@ class PartitionedTable:
     def latest(self) -> DataFrame | None:
         if not path_exists(self.spark, self.data):
             return None
-        return self.spark.read.schema(self.schema).parquet(self.data).select(*self.schema.fieldNames())
+        stored = T.StructType([*self.schema.fields, T.StructField(_HIDDEN, T.BooleanType())])
+        rows = self.spark.read.schema(stored).parquet(self.data)
+        return rows.filter(F.col(_HIDDEN).isNull()).select(*self.schema.fieldNames())
 
     def touched(self, keys: DataFrame) -> DataFrame | None:
         """Current rows of the partitions named in ``keys`` (partition columns);
@@ -107,9 +115,17 @@ class PartitionedTable:
             return None
         return current.join(keys.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
 
-    def replace(self, batch_id: int, df: DataFrame) -> None:
+    def replace(self, batch_id: int, df: DataFrame, partitions: DataFrame | None = None) -> None:
+        rows = df.select(*self.schema.fieldNames(), F.lit(None).cast("boolean").alias(_HIDDEN))
+        if partitions is not None:
+            markers = partitions.select(*self.partition_by).distinct().select(
+                *[F.col(f.name) if f.name in self.partition_by else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in self.schema.fields],
+                F.lit(True).alias(_HIDDEN),
+            )
+            rows = rows.unionByName(markers)
         (
-            df.select(*self.schema.fieldNames()).write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)
             .parquet(self.data)

@@ -120,3 +120,16 @@ def test_partitioned_table_rewrites_only_touched_partitions(spark):
     assert {tuple(r) for r in t.latest().collect()} == want
     assert t.batches() == [0, 1, 2]
     assert t.latest().filter(F.col("y") == "2020").count() == 3
+
+
+def test_partitioned_table_empties_named_partitions(spark):
+    from acervo.streaming.versioned import PartitionedTable
+
+    base = tempfile.mkdtemp(prefix="acervo-partitioned-")
+    schema = "k string, c string, y string"
+    t = PartitionedTable(spark, base, ["c", "y"], spark.createDataFrame([], schema).schema)
+    t.replace(0, spark.createDataFrame([("a", "c1", "2020"), ("b", "c1", "2021")], schema))
+    # The year 2020 loses its only row; 2021 is not named and stays.
+    t.replace(1, spark.createDataFrame([], schema), partitions=spark.createDataFrame([("c1", "2020")], "c string, y string"))
+    assert {tuple(r) for r in t.latest().collect()} == {("b", "c1", "2021")}
+    assert t.latest().columns == ["k", "c", "y"]
