@@ -57,6 +57,11 @@ def year_text(c) -> Column:
     return F.regexp_replace(col_(c), "\\.0$", "")
 
 
+def year_folder(c) -> Column:
+    """Folder of an act's file: its year text, or 'sem_ano' when the year is missing."""
+    return F.coalesce(year_text(c), F.lit("sem_ano"))
+
+
 def is_blank(c) -> Column:
     c = col_(c)
     return c.isNull() | (c == F.lit(""))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acervo.functions.text import download_link, file_name, link_form, link_host, year_text
+from acervo.functions.text import download_link, file_name, link_form, link_host, year_folder
 from acervo.operators.common import latest_by, running_counts, skew_safe_join
 
 PLAN_COLUMNS = ["row_id", "colecao", "seq", "ano_dir", "nome", "target", "download_url", "action"]
@@ -44,7 +44,7 @@ def plan_rows(current: DataFrame, pdf_files: DataFrame | None, skip_existing: bo
 
     Without ``pdf_files`` no target counts as landed.
     """
-    ano_dir = F.coalesce(year_text("ano"), F.lit("sem_ano"))
+    ano_dir = year_folder("ano")
     planned = current.select(
         "*",
         ano_dir.alias("ano_dir"),

@@ -18,6 +18,7 @@ from acervo.operators import corpus as co
 from acervo.operators import listing as li
 from acervo.operators import metadata as md
 from acervo.operators import triage as tr
+from acervo.functions.text import year_folder
 from acervo.operators.common import latest_by, materialize
 from acervo.sources.tables import SCHEMAS, read_stream, read_table
 from acervo.streaming.versioned import AppendTable, PartitionedTable, VersionedTable
@@ -196,12 +197,20 @@ def corpus_refresh(spark: SparkSession, tables_dir: str, state_dir: str, checkpo
 
     Both streams are carried in one query (a union of tagged envelopes), so
     each micro-batch updates the current-metadata state, the text state and
-    the corpus together; the corpus version is rewritten per batch, never
-    appended, so it cannot hold a row twice.
+    the corpus together.  Corpus rows join on ``colecao/year folder/name``,
+    so a (colecao, year folder) partition of the corpus depends only on its
+    own plan rows and texts: new texts touch their year folders, new
+    metadata rows touch every year folder of their collection (old and new,
+    since a newer snapshot can move or drop acts).  Only touched partitions
+    are rewritten; a partition left without rows is emptied.  Current
+    metadata is kept per collection.
     """
-    meta_state = VersionedTable(spark, f"{state_dir}/current_metadata")
+    meta_schema = md.current_metadata(spark.createDataFrame([], SCHEMAS["resolution_meta"])).schema
+    meta_state = PartitionedTable(spark, f"{state_dir}/current_metadata", ["colecao"], meta_schema)
     text_state = _text_key_table(spark, tables_dir, f"{state_dir}/texts_by_key")
-    corpus_table = VersionedTable(spark, f"{state_dir}/corpus")
+    no_plan = aq.plan_rows(md.current_metadata(spark.createDataFrame([], SCHEMAS["resolution_meta"])), None)
+    corpus_schema = _corpus_rows(no_plan, text_state.latest() or spark.createDataFrame([], text_state.schema)).schema
+    corpus_table = PartitionedTable(spark, f"{state_dir}/corpus", _LEDGER_PARTS, corpus_schema)
     meta_cols = [f.name for f in SCHEMAS["resolution_meta"].fields]
     pdf_cols = [f.name for f in SCHEMAS["pdf_files"].fields]
 
@@ -220,15 +229,32 @@ def corpus_refresh(spark: SparkSession, tables_dir: str, state_dir: str, checkpo
         try:
             new_meta = batch.filter(F.col("kind") == "meta").select("m.*")
             new_pdf = batch.filter(F.col("kind") == "pdf").select("p.*")
-            prev_meta = meta_state.latest()
-            meta_rows = new_meta if prev_meta is None else prev_meta.unionByName(new_meta)
+            collections = materialize(new_meta.select("colecao").distinct())
             if not meta_state.committed(batch_id):
-                meta_state.commit(batch_id, md.current_metadata(meta_rows))
+                prev_meta = meta_state.touched(collections)
+                meta_rows = new_meta if prev_meta is None else prev_meta.unionByName(new_meta)
+                meta_state.replace(batch_id, materialize(md.current_metadata(meta_rows)))
+            fresh = materialize(_keyed_texts(_batch_texts(spark, tables_dir, new_pdf)))
             if not text_state.committed(batch_id):
-                _upsert_texts(text_state, batch_id, _keyed_texts(_batch_texts(spark, tables_dir, new_pdf)))
+                _upsert_texts(text_state, batch_id, fresh)
             plan = aq.plan_rows(meta_state.latest(), None)
-            corpus_table.commit(batch_id, co.attach_texts(plan, text_state.latest()))
+            touched = fresh.select("colecao", F.col("ano").alias("ano_dir")).unionByName(
+                plan.join(collections, "colecao", "left_semi").select(*_LEDGER_PARTS)
+            )
+            old = corpus_table.latest()
+            if old is not None:
+                touched = touched.unionByName(old.join(collections, "colecao", "left_semi").select(*_LEDGER_PARTS))
+            touched = materialize(touched.distinct())
+            texts = text_state.touched(touched.withColumnRenamed("ano_dir", "ano"))
+            corpus = _corpus_rows(plan.join(touched, _LEDGER_PARTS, "left_semi"),
+                                  texts if texts is not None else spark.createDataFrame([], text_state.schema))
+            corpus_table.replace(batch_id, materialize(corpus), partitions=touched)
         finally:
             batch.unpersist()
 
     return _drive(envelope, handle, checkpoint, available_now), corpus_table
+
+
+def _corpus_rows(plan: DataFrame, texts: DataFrame) -> DataFrame:
+    """Corpus rows with the year folder of their key, the partition column of the streamed corpus."""
+    return co.attach_texts(plan, texts).withColumn("ano_dir", year_folder("ano"))
