@@ -10,8 +10,8 @@ Plan:
    one vectorized NumPy pass (multiply-add hashing, then a column-wise
    minimum).  Spark's array functions would re-split the text for every
    window inside the lambda, which is quadratic in the text length;
-3. texts sharing any band bucket are candidates (an equi-join on
-   (band, bucket), never a cross join);
+3. texts sharing any band bucket and of compatible size are candidates (an
+   equi-join on (band, bucket, size class), never a cross join);
 4. candidates are verified with the exact Jaccard of their shingle-hash
    sets, so every returned pair is a true pair;
 5. pairs of distinct texts expand to their files, and files of one exact
@@ -76,15 +76,27 @@ def near_duplicates(texts: DataFrame, threshold: float = 0.8, bands: int = BANDS
     docs = texts.filter(~F.col("tem_erro")).select("path", "texto", F.sha2("texto", 256).alias("h"))
     distinct = docs.groupBy("h").agg(F.min_by("texto", "path").alias("texto"))
     sig = distinct.select("h", signature_udf(bands * rows)(F.col("texto")).alias("_s")).select("h", "_s.sh", "_s.sig")
+    # Jaccard >= t needs shingle-set sizes within ratio t, so two texts whose
+    # size classes (log base 1/t of the size) differ by more than one never
+    # pair: the class joins the bucket key, the right side is replicated to
+    # the neighbouring classes, and no impossible pair is enumerated.
+    n = F.size("sh")
+    if 0 < threshold < 1:
+        size_class = F.floor(F.log(F.greatest(n, F.lit(1)).cast("double")) / F.lit(-np.log(threshold))).cast("int")
+    else:
+        size_class = F.lit(0)
     buckets = sig.select(
-        "h",
+        "h", n.alias("n"), size_class.alias("cls"),
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)))
         ).alias("band", "bucket"),
     )
-    a, b = buckets.alias("a"), buckets.alias("b")
+    a = buckets.alias("a")
+    b = buckets.withColumn("cls", F.explode(F.array(F.col("cls") - 1, F.col("cls"), F.col("cls") + 1))).alias("b")
+    sizes_ok = (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n"))
     cand = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.h") < F.col("b.h")))
+        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
+               & (F.col("a.cls") == F.col("b.cls")) & (F.col("a.h") < F.col("b.h")) & sizes_ok)
         .select(F.col("a.h").alias("ha"), F.col("b.h").alias("hb"))
         .distinct()
     )
