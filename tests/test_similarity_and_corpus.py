@@ -43,6 +43,17 @@ def test_near_duplicates_odd_rows(spark):
     assert all("a/4.pdf" not in k for k in got)
 
 
+
+def test_near_duplicates_across_size_classes(spark):
+    # Made-up texts: the second is the first 88 words of the first, so 84 of its 100 shingles
+    # (Jaccard 0.84) with set sizes in neighbouring size classes; a third text shares no shingle.
+    words = [f"termo{i}" for i in range(104)]
+    rows = [("b/long.pdf", " ".join(words)), ("b/short.pdf", " ".join(words[:88])),
+            ("b/other.pdf", " ".join(f"outro{i}" for i in range(90)))]
+    df = spark.createDataFrame([(p, t, False) for p, t in rows], "path string, texto string, tem_erro boolean")
+    got = {(r[0], r[1]): r[2] for r in near_duplicates(df).collect()}
+    assert got == {("b/long.pdf", "b/short.pdf"): 0.84}
+
 def test_corpus_build_definition(spark, sf001):
     from tests.compare import duck
 
