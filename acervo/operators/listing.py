@@ -24,8 +24,16 @@ FIRST_YEAR, LAST_YEAR = 1988, 2025
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each listing page."""
-    return latest_by(pages, PAGE_KEY, ["fetched_at", "fetch_id"], ["fetch_id", "fetched_at", "http_status", "html", "b_start", "url"])
+    """The latest fetch of each listing page.
+
+    The pages are hash-partitioned on the page key with the session's
+    shuffle partition count, and the aggregate reuses that partitioning.
+    The HTML parser that follows is CPU-bound Python, so the partitions are
+    not left for AQE to coalesce by byte size into a few tasks.
+    """
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return latest_by(pages.repartition(n, *PAGE_KEY), PAGE_KEY, ["fetched_at", "fetch_id"],
+                     ["fetch_id", "fetched_at", "http_status", "html", "b_start", "url"])
 
 
 def failed_fetch() -> F.Column:
