@@ -74,7 +74,11 @@ def signature_udf(n: int, k: int = SHINGLE_WORDS):
 
 def near_duplicates(texts: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     docs = texts.filter(~F.col("tem_erro")).select("path", "texto", F.sha2("texto", 256).alias("h"))
-    distinct = docs.groupBy("h").agg(F.min_by("texto", "path").alias("texto"))
+    # Signatures are CPU-bound Python: hash-partition on the text hash with the
+    # session's partition count (the aggregate reuses it) so AQE does not
+    # coalesce the texts into a few tasks by byte size.
+    n_parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = docs.repartition(n_parts, "h").groupBy("h").agg(F.min_by("texto", "path").alias("texto"))
     sig = distinct.select("h", signature_udf(bands * rows)(F.col("texto")).alias("_s")).select("h", "_s.sh", "_s.sig")
     # Jaccard >= t needs shingle-set sizes within ratio t, so two texts whose
     # size classes (log base 1/t of the size) differ by more than one never
