@@ -74,7 +74,8 @@ def listing_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str,
 # ------------------------------------------------------------------ ledger
 _RESPONSE_COLS = ["response_id", "requested_at", "http_status", "erro", "content_length", "content_type",
                   "content_disposition"]
-_LEDGER_PARTS = ["colecao", "ano_dir"]
+# Partition of the ledger and the corpus: collection and year folder of the planned file.
+_FOLDER_PARTS = ["colecao", "ano_dir"]
 
 
 def ledger_stream(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
@@ -95,33 +96,33 @@ def ledger_stream(spark: SparkSession, tables_dir: str, state_dir: str, checkpoi
                                           read_table(spark, tables_dir, "pdf_files")))
     plan = plan_table.latest()
     no_responses = spark.createDataFrame([], SCHEMAS["fetch_responses"])
-    state_schema = plan.select(*_LEDGER_PARTS, "download_url").join(
+    state_schema = plan.select(*_FOLDER_PARTS, "download_url").join(
         no_responses.select(F.col("requested_url").alias("download_url"), *_RESPONSE_COLS), "download_url"
-    ).select(*_LEDGER_PARTS, "download_url", *_RESPONSE_COLS).schema
-    latest_table = PartitionedTable(spark, f"{state_dir}/latest_responses", _LEDGER_PARTS, state_schema)
-    ledger_table = PartitionedTable(spark, f"{state_dir}/ledger", _LEDGER_PARTS,
+    ).select(*_FOLDER_PARTS, "download_url", *_RESPONSE_COLS).schema
+    latest_table = PartitionedTable(spark, f"{state_dir}/latest_responses", _FOLDER_PARTS, state_schema)
+    ledger_table = PartitionedTable(spark, f"{state_dir}/ledger", _FOLDER_PARTS,
                                     aq.ledger_rows(plan, no_responses).schema)
 
     def handle(batch: DataFrame, batch_id: int):
         if ledger_table.committed(batch_id):
             return
-        urls = plan.filter(F.col("download_url").isNotNull()).select(*_LEDGER_PARTS, "download_url").distinct()
+        urls = plan.filter(F.col("download_url").isNotNull()).select(*_FOLDER_PARTS, "download_url").distinct()
         tagged = materialize(
             batch.select(F.col("requested_url").alias("download_url"), *_RESPONSE_COLS).join(urls, "download_url")
         )
         first = ledger_table.latest() is None
-        touched = materialize((plan if first else tagged).select(*_LEDGER_PARTS).distinct())
+        touched = materialize((plan if first else tagged).select(*_FOLDER_PARTS).distinct())
         if not latest_table.committed(batch_id):
             prev = latest_table.touched(touched)
             rows = tagged if prev is None else prev.unionByName(tagged)
             latest_table.replace(batch_id, materialize(
-                latest_by(rows, [*_LEDGER_PARTS, "download_url"], ["requested_at", "response_id"], _RESPONSE_COLS)
+                latest_by(rows, [*_FOLDER_PARTS, "download_url"], ["requested_at", "response_id"], _RESPONSE_COLS)
             ))
         # A URL shared by two year folders carries the same newest response in both.
-        newest = latest_by(latest_table.touched(touched).drop(*_LEDGER_PARTS), ["download_url"],
+        newest = latest_by(latest_table.touched(touched).drop(*_FOLDER_PARTS), ["download_url"],
                            ["requested_at", "response_id"], _RESPONSE_COLS)
         ledger = aq.ledger_from_latest(
-            plan.join(touched, _LEDGER_PARTS, "left_semi"),
+            plan.join(touched, _FOLDER_PARTS, "left_semi"),
             newest.withColumnRenamed("download_url", "requested_url").drop("requested_at"),
         )
         ledger_table.replace(batch_id, materialize(ledger))
@@ -210,7 +211,7 @@ def corpus_refresh(spark: SparkSession, tables_dir: str, state_dir: str, checkpo
     text_state = _text_key_table(spark, tables_dir, f"{state_dir}/texts_by_key")
     no_plan = aq.plan_rows(md.current_metadata(spark.createDataFrame([], SCHEMAS["resolution_meta"])), None)
     corpus_schema = _corpus_rows(no_plan, text_state.latest() or spark.createDataFrame([], text_state.schema)).schema
-    corpus_table = PartitionedTable(spark, f"{state_dir}/corpus", _LEDGER_PARTS, corpus_schema)
+    corpus_table = PartitionedTable(spark, f"{state_dir}/corpus", _FOLDER_PARTS, corpus_schema)
     meta_cols = [f.name for f in SCHEMAS["resolution_meta"].fields]
     pdf_cols = [f.name for f in SCHEMAS["pdf_files"].fields]
 
@@ -239,14 +240,14 @@ def corpus_refresh(spark: SparkSession, tables_dir: str, state_dir: str, checkpo
                 _upsert_texts(text_state, batch_id, fresh)
             plan = aq.plan_rows(meta_state.latest(), None)
             touched = fresh.select("colecao", F.col("ano").alias("ano_dir")).unionByName(
-                plan.join(collections, "colecao", "left_semi").select(*_LEDGER_PARTS)
+                plan.join(collections, "colecao", "left_semi").select(*_FOLDER_PARTS)
             )
             old = corpus_table.latest()
             if old is not None:
-                touched = touched.unionByName(old.join(collections, "colecao", "left_semi").select(*_LEDGER_PARTS))
+                touched = touched.unionByName(old.join(collections, "colecao", "left_semi").select(*_FOLDER_PARTS))
             touched = materialize(touched.distinct())
             texts = text_state.touched(touched.withColumnRenamed("ano_dir", "ano"))
-            corpus = _corpus_rows(plan.join(touched, _LEDGER_PARTS, "left_semi"),
+            corpus = _corpus_rows(plan.join(touched, _FOLDER_PARTS, "left_semi"),
                                   texts if texts is not None else spark.createDataFrame([], text_state.schema))
             corpus_table.replace(batch_id, materialize(corpus), partitions=touched)
         finally:
