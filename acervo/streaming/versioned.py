@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acervo.session import list_names, path_exists, read_text, write_text
+from acervo.session import glob_paths, list_names, path_exists, read_text, write_text
 
 _COMMITS = "_commits"
 # Column of the marker rows that keep an emptied partition replaceable.
 _HIDDEN = "_partition_marker"
+# Innermost partition folder of a partitioned table: the version that wrote it.
+_VERSION_COL = "state_version"
+_VERSION_NAME = re.compile(r"[0-9]{12}-[0-9a-f]{8}")
 
 
 class VersionedTable:
@@ -73,17 +77,18 @@ class AppendTable(VersionedTable):
 
 class PartitionedTable:
     """A keyed state table partitioned by ``partition_by``; each micro-batch
-    replaces only the partitions it touches.
-
-    ``replace(batch_id, df)`` overwrites exactly the partitions present in
-    ``df`` (dynamic partition overwrite) and then creates the marker
-    ``_commits/<batch_id>``, so a batch costs what it touches, not the whole
-    state.  ``df`` must hold the complete new content of each partition it
-    names.  To empty a partition, name it in ``partitions``: every partition
-    listed there gets one hidden marker row, so it is replaced even when
-    ``df`` holds no row for it; readers never see marker rows.  A batch
-    replayed before its marker recomputes the same partitions from the same
-    inputs, which leaves the table unchanged.
+    writes only the partitions it touches, and nothing is ever deleted.
+
+    ``replace(batch_id, df)`` appends the complete new content of every
+    partition present in ``df`` under a new innermost ``state_version=``
+    folder, then creates the marker ``_commits/<version>``.  Readers take,
+    per partition, its newest committed version (found by listing the
+    folders), so a batch costs what it touches, not the whole state.  To
+    empty a partition, name it in ``partitions``: each partition listed there
+    gets one hidden marker row in the new version, so it is replaced even
+    when ``df`` holds no row for it.  A version without a marker (a batch that
+    failed before committing) is never read; its replay writes a new one.
+    Superseded versions stay on disk until the table is rewritten elsewhere.
     """
 
     def __init__(self, spark: SparkSession, base: str, partition_by: list[str], schema):
@@ -91,20 +96,36 @@ class PartitionedTable:
         self.partition_by, self.schema = list(partition_by), schema
         self.data = f"{self.base}/data"
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.base}/{_COMMITS}/{batch_id:012d}"
+    def _versions(self) -> list[str]:
+        return sorted(n for n in list_names(self.spark, f"{self.base}/{_COMMITS}") if _VERSION_NAME.fullmatch(n))
 
     def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._marker(batch_id))
+        return any(v.startswith(f"{batch_id:012d}-") for v in self._versions())
 
     def batches(self) -> list[int]:
-        return sorted(int(n) for n in list_names(self.spark, f"{self.base}/{_COMMITS}") if n.isdigit())
+        return sorted({int(v.split("-", 1)[0]) for v in self._versions()})
+
+    def _live_folders(self, versions: set[str]) -> list[str]:
+        pattern = "/".join(["*"] * len(self.partition_by)) + f"/{_VERSION_COL}=*"
+        newest: dict[str, tuple[str, str]] = {}
+        for folder in glob_paths(self.spark, f"{self.data}/{pattern}"):
+            partition, name = folder.rsplit("/", 1)
+            version = name.split("=", 1)[1]
+            if version in versions and (partition not in newest or version > newest[partition][0]):
+                newest[partition] = (version, folder)
+        return [folder for _, folder in newest.values()]
 
     def latest(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.data):
+        """The live rows, or None before the first committed batch."""
+        versions = set(self._versions())
+        if not versions:
             return None
-        stored = T.StructType([*self.schema.fields, T.StructField(_HIDDEN, T.BooleanType())])
-        rows = self.spark.read.schema(stored).parquet(self.data)
+        folders = self._live_folders(versions)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType([*self.schema.fields, T.StructField(_HIDDEN, T.BooleanType()),
+                               T.StructField(_VERSION_COL, T.StringType())])
+        rows = self.spark.read.schema(stored).option("basePath", self.data).parquet(*folders)
         return rows.filter(F.col(_HIDDEN).isNull()).select(*self.schema.fieldNames())
 
     def touched(self, keys: DataFrame) -> DataFrame | None:
@@ -116,6 +137,7 @@ class PartitionedTable:
         return current.join(keys.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
 
     def replace(self, batch_id: int, df: DataFrame, partitions: DataFrame | None = None) -> None:
+        version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows = df.select(*self.schema.fieldNames(), F.lit(None).cast("boolean").alias(_HIDDEN))
         if partitions is not None:
             markers = partitions.select(*self.partition_by).distinct().select(
@@ -125,9 +147,8 @@ class PartitionedTable:
             )
             rows = rows.unionByName(markers)
         (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
+            rows.withColumn(_VERSION_COL, F.lit(version)).write.mode("append")
+            .partitionBy(*self.partition_by, _VERSION_COL)
             .parquet(self.data)
         )
-        write_text(self.spark, self._marker(batch_id), self.data)
+        write_text(self.spark, f"{self.base}/{_COMMITS}/{version}", version)

@@ -103,7 +103,8 @@ def test_partitioned_table_rewrites_only_touched_partitions(spark):
     t = PartitionedTable(spark, base, ["c", "y"], spark.createDataFrame([], schema).schema)
     assert t.latest() is None
     t.replace(0, spark.createDataFrame([("a", 1, "c1", "2020"), ("b", 2, "c1", "2021"), ("d", 3, "c2", "2020")], schema))
-    untouched = sorted(glob.glob(f"{base}/data/c=c1/y=2021/*.parquet") + glob.glob(f"{base}/data/c=c2/y=2020/*.parquet"))
+    files = glob.glob(f"{base}/data/*/*/*/*.parquet")
+    untouched = sorted(glob.glob(f"{base}/data/c=c1/y=2021/*/*.parquet") + glob.glob(f"{base}/data/c=c2/y=2020/*/*.parquet"))
 
     def upsert(batch_id, fresh):
         prev = t.touched(fresh)
@@ -114,7 +115,9 @@ def test_partitioned_table_rewrites_only_touched_partitions(spark):
     upsert(1, fresh)
     want = {("a", 5, "c1", "2020"), ("e", 6, "c1", "2020"), ("b", 2, "c1", "2021"), ("d", 3, "c2", "2020")}
     assert {tuple(r) for r in t.latest().collect()} == want
-    assert sorted(glob.glob(f"{base}/data/c=c1/y=2021/*.parquet") + glob.glob(f"{base}/data/c=c2/y=2020/*.parquet")) == untouched
+    assert sorted(glob.glob(f"{base}/data/c=c1/y=2021/*/*.parquet") + glob.glob(f"{base}/data/c=c2/y=2020/*/*.parquet")) == untouched
+    # Nothing written before is removed: the table only adds versions.
+    assert set(files) <= set(glob.glob(f"{base}/data/*/*/*/*.parquet"))
     # Applying the same batch again (as a replay after a failure before its marker) changes nothing.
     upsert(2, fresh)
     assert {tuple(r) for r in t.latest().collect()} == want
