@@ -154,73 +154,73 @@ def _resolve_block(threshold: int):
     return run
 
 
-def _near_threshold(compared: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Further links inside clusters whose members differ from their leaders by up to twice the limit.
+def _resolved(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Links of the open members with all members of their group, thinned to forests.
 
-    The Jaccard distance is a metric: two linked nodes of which one is linked
-    with the leader are both in the leader's cluster.
+    ``members`` has group, node, label (members with one label are known to be
+    connected) and open.  Groups are cut into blocks, so a task holds at most
+    two blocks of shingle sets, whatever the size of a group.
     """
-    clusters = connected_components(compared.select("u", "v"))
-    clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    linked = compared.filter(F.col("shared") * 100 >= F.col("either") * threshold)
-    labels = linked.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("label"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("total"), F.count_if("open").alias("rest")).filter("rest > 0")
+    marked = saved(members.join(sizes, "group"), "members")
+
+    def block(column: str):
+        return F.pmod(F.xxhash64("node"), F.ceil(F.col(column) / BLOCK))
+
+    def each(column: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(column) / BLOCK) - 1))
+
+    every = marked.select("group", "node", "label", each("rest").alias("i"), block("total").alias("j"), F.lit(False).alias("open"))
+    rest = marked.filter("open").select("group", "node", "label", block("rest").alias("i"), each("total").alias("j"), "open")
+    rows = every.unionByName(rest).join(sets, "node")
+    return rows.groupBy("group", "i", "j").applyInPandas(_resolve_block(threshold), "u long, v long")
+
+
+def _clusters(near: DataFrame, threshold: int) -> DataFrame:
+    """Members of clusters around leaders; open are those outside a cluster's main part.
+
+    The Jaccard distance is a metric: a node that is linked with a leader's
+    linked node is itself within twice the limit of the leader.
+    """
+    roots = connected_components(near.select("u", "v"))
+    roots = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    labels = near.filter(F.col("shared") * 100 >= F.col("either") * threshold).groupBy(F.col("v").alias("node")).agg(F.min("u").alias("label"))
     members = saved(
-        clusters.join(labels, "node", "left").select("node", "root", F.coalesce("label", "node").alias("label")), "clusters"
-    )
-    main = members.groupBy("root", "label").agg(F.count("*").alias("c")).groupBy("root").agg(
-        F.max(F.struct("c", "label")).alias("main"), F.sum("c").alias("total")
-    )
-    marked = members.join(main, "root").select(
-        "node", "root", "label", "total", (F.col("label") != F.col("main.label")).alias("open")
+        roots.join(labels, "node", "left").select("node", F.col("root").alias("group"), F.coalesce("label", "node").alias("label")), "clusters"
     )
-    open_sizes = marked.filter("open").groupBy("root").agg(F.count("*").alias("rest"))
-    blocks = lambda c: F.ceil(F.col(c) / BLOCK)
-    own = lambda c: F.pmod(F.xxhash64("node"), blocks(c))
-    marked = marked.join(open_sizes, "root")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), blocks("rest") - 1))
-    as_member = marked.select("node", "root", "label", every.alias("i"), own("total").alias("j"), F.lit(False).alias("open"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), blocks("total") - 1))
-    as_open = marked.filter("open").select("node", "root", "label", own("rest").alias("i"), every.alias("j"), "open")
-    rows = as_member.unionByName(as_open).join(sets, "node")
-    return rows.groupBy("root", "i", "j").applyInPandas(_resolve_block(threshold), "u long, v long")
+    parts = members.groupBy("group", "label").agg(F.count("*").alias("c"))
+    main = saved(parts.groupBy("group").agg(F.max(F.struct("c", "label")).getField("label").alias("main")), "main_parts")
+    return members.join(main, "group").select("group", "node", "label", (F.col("label") != F.col("main")).alias("open"))
 
 
 def _links(nodes: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """Enough confirmed links between ``nodes`` to connect every group of near duplicates."""
-    rows = nodes.select("node", "copies", F.explode("bands").alias("band"))
-    groups = rows.groupBy("band").agg(F.count("*").alias("c"), F.max(F.struct("copies", "node")).alias("leader")).filter("c > 1")
-    active = saved(rows.join(groups, "band").select("band", "node", "copies", "c", F.col("leader.node").alias("leader")), "groups")
+    rows = nodes.select("node", "copies", "n", F.explode("bands").alias("band"))
+    groups = rows.groupBy("band").agg(F.count("*").alias("c"), F.max(F.struct("copies", "node")).getField("node").alias("leader"))
+    active = saved(rows.join(saved(groups.filter("c > 1"), "groups"), "band"), "grouped")
     wanted = active.select("node").distinct().join(nodes.select("node", "doc"), "node").select("node", F.col("doc").alias("_doc"))
-    sets = saved(_sets(docs.join(wanted, "_doc"), size).dropDuplicates(["node"]), "shingles")
-
-    links, small = None, SMALL_GROUP
-    while True:
-        star = active.filter((F.col("c") > small) & (F.col("node") != F.col("leader"))).select(
-            F.col("leader").alias("u"), F.col("node").alias("v")
-        )
-        left = active.filter(F.col("c") <= small).select("band", F.col("node").alias("u"))
-        pairs = left.join(left.select("band", F.col("u").alias("v")), "band").filter("u < v").select("u", "v")
-        compared = saved(_compared(star.unionByName(pairs).distinct(), sets), "compared")
-        linked = compared.filter(F.col("shared") * 100 >= F.col("either") * threshold).select("u", "v")
-        near = compared.filter(F.col("shared") * 100 >= F.col("either") * (2 * threshold - 100))
-        links = linked if links is None else links.unionByName(linked)
-        in_star = near.join(star.distinct(), ["u", "v"], "left_semi")
-        if in_star.filter(F.col("shared") * 100 < F.col("either") * threshold).take(1):
-            links = links.unionByName(saved(_near_threshold(in_star, sets, threshold), "links"))
-        # Groups with members far from their leader go on without it and what it has linked.
-        judged = active.filter(F.col("c") > small).join(
-            compared.select(F.col("u").alias("leader"), F.col("v").alias("node"), "shared", "either"), ["leader", "node"]
-        )
-        far = judged.filter(F.col("shared") * 100 < F.col("either") * (2 * threshold - 100)).select("band").distinct()
-        rest = judged.filter(F.col("shared") * 100 < F.col("either") * threshold).join(far, "band", "left_semi")
-        groups = rest.groupBy("band").agg(F.count("*").alias("c"), F.max(F.struct("copies", "node")).alias("leader")).filter("c > 1")
-        active = saved(
-            rest.select("band", "node", "copies").join(groups, "band").select("band", "node", "copies", "c", F.col("leader.node").alias("leader")),
-            "groups",
-        )
-        if not active.take(1):
-            return links
-        small = 10 * SMALL_GROUP
+    sets = saved(_sets(docs.join(saved(wanted, "wanted"), "_doc"), size).dropDuplicates(["node"]), "shingles")
+
+    star = active.filter((F.col("c") > SMALL_GROUP) & (F.col("node") != F.col("leader")))
+    few = active.filter(F.col("c") <= SMALL_GROUP).select("band", F.col("node").alias("u"))
+    pairs = few.join(few.select("band", F.col("u").alias("v")), "band").filter("u < v").select("u", "v")
+    spokes = star.select(F.col("leader").alias("u"), F.col("node").alias("v"))
+    compared = saved(_compared(spokes.unionByName(pairs).distinct(), sets), "compared")
+
+    alike, of_all = F.col("shared") * 100, F.col("either")
+    links = compared.filter(alike >= of_all * threshold).select("u", "v")
+    judged = saved(star.join(compared.withColumnsRenamed({"u": "leader", "v": "node"}), ["leader", "node"]), "judged")
+    near = judged.filter(alike >= of_all * (2 * threshold - 100)).select(F.col("leader").alias("u"), F.col("node").alias("v"), "shared", "either")
+    if near.filter(alike < of_all * threshold).take(1):
+        links = links.unionByName(_resolved(_clusters(near.distinct(), threshold), sets, threshold))
+    # Where members lie far from their leader, all that it has not linked is compared by itself,
+    # together with what has a similar number of shingles.
+    far = saved(judged.filter(alike < of_all * (2 * threshold - 100)).select("band").distinct(), "far")
+    rest = judged.filter(alike < of_all * threshold).join(far, "band", "left_semi")
+    step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / threshold)))
+    sized = rest.select("band", "node", F.explode(F.array(step, step + 1)).alias("step"))
+    unlinked = sized.select(F.xxhash64("band", "step").alias("group"), "node", F.col("node").alias("label"), F.lit(True).alias("open"))
+    return links.unionByName(_resolved(unlinked, sets, threshold))
 
 
 def near_duplicates(
@@ -238,7 +238,7 @@ def near_duplicates(
     source = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"), row_key(id_col, text).alias("_doc"))
     signed = saved(_signatures(source, size, bands, rows), "signatures")
     nodes = signed.filter("node is not null").groupBy("node").agg(
-        F.min("_id").alias("_id"), F.min("doc").alias("doc"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")
+        F.min("_id").alias("_id"), F.min("doc").alias("doc"), F.count("*").alias("copies"), F.any_value("n").alias("n"), F.any_value("bands").alias("bands")
     )
     nodes = saved(nodes, "nodes")
     roots = connected_components(_links(nodes, source, size, threshold))

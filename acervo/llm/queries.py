@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from acervo.llm import minhash_dedup, quality_rules, substring_dedup
+from acervo.llm import minhash_dedup, quality_rules, source_mix, substring_dedup, token_files, url_filter
 from acervo.llm.common import table
+from acervo.session import new_run_dir
 
 #: Words of a passage that may not occur twice.
 PASSAGE_WORDS = 35
+#: What the crawl takes and leaves, by host and path.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the character models."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).drop("url")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +35,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
+def token_file_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of each document in freshly written token files."""
+    path = f"{new_run_dir(spark, 'tokens')}/tokens"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(table(spark, tables_dir, "documents"), path, tokenizer)
+    rows = token_files.read_tokens(spark, path)
+    return token_files.with_checksums(rows.select("doc_id", "start", "n_tokens", "tokens"))
+
+
+def source_mix_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix by source weights takes."""
+    return source_mix.mix_plan(table(spark, tables_dir, "documents"))
+
+
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measurements, failure bits and verdict of each document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -110,7 +110,7 @@ def _verified(docs: DataFrame, doubtful: DataFrame, size: int) -> DataFrame:
                 yield from _batches(schema, [(hashes.view(np.int64), keys[part.first + owner], place.astype(np.int32))])
 
     windows = saved(docs.join(spans, "_doc").select("_doc", "_text", "spans").mapInArrow(run, "window long, doc long, first int"), "windows")
-    again = windows.groupBy("window").agg(F.count("*").alias("c")).filter("c > 1").select("window")
+    again = saved(windows.groupBy("window").agg(F.count("*").alias("c")).filter("c > 1").select("window"), "repeated_windows")
     return windows.join(again, "window", "left_semi").select("doc", "first", F.lit(1).alias("n"))
 
 
@@ -127,7 +127,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     group = min(GROUP, size)
     source = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"), row_key(id_col, text).alias("_doc"))
     paths = compact_paths(source, size, group)
-    shared = paths.groupBy("minimizer").agg(F.count("*").alias("c")).filter("c > 1").select("minimizer")
+    # Saved, so that a join with it can split the rows of a frequent minimizer.
+    shared = saved(paths.groupBy("minimizer").agg(F.count("*").alias("c")).filter("c > 1").select("minimizer"), "minimizers")
     # What shares no minimizer shares no window: only the rest moves on.
     candidates = saved(paths.join(shared, "minimizer", "left_semi"), "paths")
     by_path = candidates.groupBy("minimizer", "path").agg(
@@ -137,7 +138,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     whole = candidates.join(by_path.filter("c > 1").select("path"), "path", "left_semi").select("doc", "first", "n")
     # Different paths under one minimizer can still share some windows.
     branching = by_path.groupBy("minimizer").agg(F.count("*").alias("paths")).filter("paths > 1").select("minimizer")
-    doubtful = by_path.join(branching, "minimizer", "left_semi").select("one.*")
+    doubtful = by_path.join(saved(branching, "branching"), "minimizer", "left_semi").select("one.*")
     partial = _verified(source, doubtful, size)
     spans = (
         whole.unionByName(partial)
