@@ -25,7 +25,7 @@ BANDS, ROWS = 40, 6
 #: Groups of up to this many nodes are compared in full.
 SMALL_GROUP = 3
 #: Members of one cluster that are held in memory together, at most twice.
-BLOCK = 2000
+BLOCK = 500
 
 
 def _shingles(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +199,8 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, threshold: int) -> Data
     groups = rows.groupBy("band").agg(F.count("*").alias("c"), F.max(F.struct("copies", "node")).getField("node").alias("leader"))
     active = saved(rows.join(saved(groups.filter("c > 1"), "groups"), "band"), "grouped")
     wanted = active.select("node").distinct().join(nodes.select("node", "doc"), "node").select("node", F.col("doc").alias("_doc"))
-    sets = saved(_sets(docs.join(saved(wanted, "wanted"), "_doc"), size).dropDuplicates(["node"]), "shingles")
+    # The texts move by key at every size, so that the plan does not change as the corpus grows.
+    sets = saved(_sets(docs.join(saved(wanted, "wanted").hint("merge"), "_doc"), size).dropDuplicates(["node"]), "shingles")
 
     star = active.filter((F.col("c") > SMALL_GROUP) & (F.col("node") != F.col("leader")))
     few = active.filter(F.col("c") <= SMALL_GROUP).select("band", F.col("node").alias("u"))
