@@ -5,8 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from acervo.llm import minhash_dedup, quality_rules, source_mix, substring_dedup, token_files, url_filter
+from pyspark.sql import functions as F
+
+from acervo.llm import (
+    main_text,
+    minhash_dedup,
+    piece_nbest,
+    private_data,
+    quality_rules,
+    source_mix,
+    substring_dedup,
+    token_files,
+    url_filter,
+    vector_dedup,
+)
 from acervo.llm.common import table
 from acervo.session import new_run_dir
 
@@ -63,3 +75,30 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their word pairs."""
     docs = table(spark, tables_dir, "documents")
     return minhash_dedup.near_duplicates(docs, size=2, threshold=80)
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point in nearly the same direction."""
+    return vector_dedup.near_vectors(table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of each document, the scores of its three best segmentations, and whether decoding restores it."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    rows = piece_nbest.decoded(piece_nbest.segment(docs, model, n_best=3), model)
+    same = F.coalesce(F.col("text"), F.lit("")) == F.col("decoded")
+    return rows.select("doc_id", F.size("pieces").alias("n_pieces"), F.col("nbest.score").alias("scores"), same.alias("restored"))
+
+
+def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of each document: counts by kind and places."""
+    found = private_data.find(table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in private_data.FORMS]
+    base = F.sha2(private_data.as_text(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, private_data.as_text(F.concat("base", "learned")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return main_text.extract(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
