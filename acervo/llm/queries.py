@@ -94,7 +94,8 @@ def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of each document: counts by kind and places."""
     found = private_data.find(table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in private_data.FORMS]
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in private_data.FORMS]
     base = F.sha2(private_data.as_text(F.col("base")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, private_data.as_text(F.concat("base", "learned")).alias("spans"))
 
