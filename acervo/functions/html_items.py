@@ -225,7 +225,7 @@ def parse_page(html: str | None, profile: Profile = LISTING_PROFILE) -> dict:
                 rec["parse_error"] = None
             except Exception as exc:  # one bad item must not lose the row
                 rec = {name: "" for name in profile.fields}
-                rec["parse_error"] = repr(exc)[:200]
+                rec["parse_error"] = repr(exc)
             items.append(rec)
     return {"has_container": container is not None, "has_sentence": has_sentence, "items": items}
 

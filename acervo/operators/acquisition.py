@@ -217,7 +217,9 @@ def _ok() -> F.Column:
 
 def daily_volume(responses: DataFrame) -> DataFrame:
     ok = response_copies(responses).filter(_ok())
-    return ok.groupBy(F.to_date("requested_at").alias("day")).agg(
+    # Whole days since the epoch are UTC days, whatever the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
+    return ok.groupBy(day.alias("day")).agg(
         F.count("*").alias("responses"),
         F.sum(F.coalesce("content_length", F.lit(0))).cast("long").alias("bytes"),
         F.count_distinct("requested_url").alias("urls"),

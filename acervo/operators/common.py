@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acervo.session import checkpoint_dir
+from acervo.session import new_run_dir
 
 # A key with more rows than this is treated as hot by ``skew_safe_join``.
 # At most rows/HOT_KEY_ROWS keys can be hot, which bounds the broadcast set.
@@ -85,13 +85,16 @@ def skew_safe_join(
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
+
+    Cuts the lineage and keeps column pruning for the readers that follow.
 
     Used where one intermediate feeds two branches and recomputing it would
     either repeat Python work or give the branches different partitionings.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{new_run_dir(df.sparkSession, 'intermediate')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _COUNTER_PREFIX = "_c_"

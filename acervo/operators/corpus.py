@@ -87,7 +87,7 @@ def search(corpus: DataFrame, term: str = "ção") -> DataFrame:
 
 def year_in_range(ano_col, lo: str, hi: str):
     y = year_text(ano_col)
-    return y.rlike("^[0-9]{4}$") & (y >= F.lit(lo)) & (y <= F.lit(hi))
+    return y.rlike(r"^[0-9]{4}\z") & (y >= F.lit(lo)) & (y <= F.lit(hi))
 
 
 def completeness(ledger: DataFrame, corpus: DataFrame) -> DataFrame:

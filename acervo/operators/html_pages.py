@@ -60,11 +60,15 @@ def _html_cascade_udf(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"metodo": [m for m, _ in out], "joined": [t for _, t in out]})
 
 
-def html_cascade(pages: DataFrame, key_cols: list[str], html_col: str = "html") -> DataFrame:
-    """One cleaned text per page with the winning strategy, cleaned like document texts."""
+def html_cascade(pages: DataFrame, key_cols: list[str], html_col: str = "html", truncate: bool = False) -> DataFrame:
+    """One cleaned text per page with the winning strategy, cleaned like document texts.
+
+    Texts stay whole unless ``truncate`` asks for the length limit of document texts.
+    """
     r = pages.select(*key_cols, _html_cascade_udf(F.col(html_col)).alias("_r"))
     hit = F.col("_r.metodo").isNotNull()
-    texto = F.when(hit, truncate_text(collapse_space(nfkd(F.col("_r.joined"))))).otherwise(
+    cleaned = collapse_space(nfkd(F.col("_r.joined")))
+    texto = F.when(hit, truncate_text(cleaned) if truncate else cleaned).otherwise(
         F.lit("ERROR_ALL_METHODS_FAILED: Nenhuma biblioteca conseguiu extrair texto.")
     )
     metodo = F.when(hit, F.concat(F.lit("SUCCESS_"), F.upper("_r.metodo"))).otherwise(F.lit("ERROR_ALL_METHODS_FAILED"))

@@ -173,7 +173,7 @@ def snapshot_groups(recs: DataFrame, hi: int = LAST_YEAR, lo: int = FIRST_YEAR,
     n_groups = (hi - lo) // size + 1
     y = F.col("ano").try_cast("int")
     per = (
-        recs.filter(F.col("ano").rlike("^[0-9]{4}$") & y.between(lo, hi))
+        recs.filter(F.col("ano").rlike(r"^[0-9]{4}\z") & y.between(lo, hi))
         .groupBy("colecao", (F.floor((F.lit(hi) - y) / size) + 1).cast("int").alias("group_no"))
         .agg(F.count("*").alias("_n"))
     )
@@ -193,7 +193,7 @@ def snapshot_groups(recs: DataFrame, hi: int = LAST_YEAR, lo: int = FIRST_YEAR,
 
 def group_of_year(ano_col, hi: int = LAST_YEAR, lo: int = FIRST_YEAR, size: int = 5) -> F.Column:
     y = ano_col.try_cast("int")
-    return F.when(ano_col.rlike("^[0-9]{4}$") & y.between(lo, hi), (F.floor((F.lit(hi) - y) / size) + 1).cast("int"))
+    return F.when(ano_col.rlike(r"^[0-9]{4}\z") & y.between(lo, hi), (F.floor((F.lit(hi) - y) / size) + 1).cast("int"))
 
 
 def year_gaps(current: DataFrame, pages: DataFrame, parsed: DataFrame, hi: int = LAST_YEAR, lo: int = FIRST_YEAR) -> DataFrame:

@@ -33,7 +33,7 @@ def current_metadata(meta: DataFrame) -> DataFrame:
 
 def _valid_date(c) -> F.Column:
     """True when ``c`` is a real calendar date written dd/mm/yyyy."""
-    shaped = c.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
+    shaped = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
     d = F.substring(c, 1, 2).try_cast("int")
     m = F.substring(c, 4, 2).try_cast("int")
     y = F.substring(c, 7, 4).try_cast("int")
@@ -52,7 +52,7 @@ def quality_flags(meta: DataFrame) -> DataFrame:
     no_title = t.isNull() | (py_strip(t) == "") | (t == "NA")
     no_link = link.isNull() | (py_strip(link) == "")
     bad_year = ~F.coalesce(
-        ano.rlike("^[0-9]{4}$") & ano.try_cast("int").between(FIRST_YEAR, LAST_YEAR), F.lit(False)
+        ano.rlike(r"^[0-9]{4}\z") & ano.try_cast("int").between(FIRST_YEAR, LAST_YEAR), F.lit(False)
     )
     valid = _valid_date(date)
     bad_date = date.isNotNull() & ~valid

@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
+from acervo.operators.common import materialize
 from pyspark.sql.functions import pandas_udf
 
 SHINGLE_WORDS = 5
@@ -79,7 +81,8 @@ def near_duplicates(texts: DataFrame, threshold: float = 0.8, bands: int = BANDS
     # coalesce the texts into a few tasks by byte size.
     n_parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = docs.repartition(n_parts, "h").groupBy("h").agg(F.min_by("texto", "path").alias("texto"))
-    sig = distinct.select("h", signature_udf(bands * rows)(F.col("texto")).alias("_s")).select("h", "_s.sh", "_s.sig")
+    # Saved: the candidates and both sides of the check read the signatures.
+    sig = materialize(distinct.select("h", signature_udf(bands * rows)(F.col("texto")).alias("_s")).select("h", "_s.sh", "_s.sig"))
     # Jaccard >= t needs shingle-set sizes within ratio t, so two texts whose
     # size classes (log base 1/t of the size) differ by more than one never
     # pair: the class joins the bucket key, the right side is replicated to

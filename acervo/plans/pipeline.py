@@ -51,12 +51,12 @@ def default_builders(spark: SparkSession, tables_dir: str) -> dict[str, Callable
     }
 
 
-def _extras(stage: str, df: DataFrame, stage_dir: str) -> None:
+def _extras(stage: str, df: DataFrame, log_dir: str) -> None:
     if stage == "download_ledger":
         errors = aq.error_log(df)
         if errors.limit(1).count() > 0:
             errors.select("titulo", "link", "erro").write.option("header", "true").option("escape", '"').csv(
-                f"{stage_dir}/error_log"
+                log_dir
             )
 
 
@@ -73,13 +73,16 @@ def full_run(spark: SparkSession, tables_dir: str, run_dir: str,
             continue
         try:
             df = build[stage](done)
-            attempt = f"{stage_dir}/attempt-{uuid.uuid4().hex[:8]}"
-            writer = df.write.mode("errorifexists")
+            attempt_id = uuid.uuid4().hex[:8]
+            attempt = f"{stage_dir}/attempt-{attempt_id}"
             if stage == "corpus_build":
-                writer = writer.partitionBy("ano")
+                writer = df.hint("rebalance", "ano").write.partitionBy("ano")
+            else:
+                writer = df.write
             writer.parquet(attempt)
             written = spark.read.schema(df.schema).parquet(attempt).select(*df.columns)
-            _extras(stage, written, stage_dir)
+            # Each attempt has its own log, so one that stopped never blocks the next.
+            _extras(stage, written, f"{stage_dir}/error_log-{attempt_id}")
         except Exception as exc:
             raise StageFailed(stage, exc) from exc
         write_text(spark, marker, attempt)
