@@ -162,7 +162,7 @@ def _log_add(a: float, b: float) -> float:
 
 def _labelled(layout: str, words: random.Random) -> tuple[str, list[bool]]:
     """A page of a layout and, block by block, whether it is main text."""
-    some = lambda n: " ".join("".join(words.choices("aeinorst", k=words.randint(2, 8))) for _ in range(n))
+    some = lambda n: " ".join("".join(words.choices("aeinorst", k=words.randint(2, 8))) for _ in range(n))
     lines, truth = [], []
     for line in layout.split("\n"):
         main, line = line.startswith("*"), line.removeprefix("*")

@@ -81,7 +81,7 @@ def _spans(text: Column, form: str, valid, made) -> Column:
 
 
 def _of_kind(text: Column, kind: str) -> Column:
-    made = lambda start, end, *_: F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"))
+    made = lambda start, end, *_: F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"))
     spans = _spans(text, FORMS[kind], lambda value: _valid(kind, value), made).cast(_SPAN)
     sign = F.contains(text, F.lit(_SIGNS[kind])) if kind in _SIGNS else text.rlike("[0-9]")
     return F.when(sign, spans).otherwise(F.array().cast(_SPAN))
@@ -97,7 +97,7 @@ def _candidates(text: Column) -> Column:
             F.concat(F.lit("begins "), F.substring(value, 1, 4)).alias("head"),
         )
 
-    long = lambda value: F.length(value) >= LEAST
+    long = lambda value: F.length(value) >= LEAST
     return F.when(text.rlike("[0-9]"), _spans(text, _CANDIDATE, long, made))
 
 

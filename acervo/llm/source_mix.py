@@ -70,7 +70,7 @@ def _cuts(keyed: DataFrame, weights: tuple[int, ...], max_epochs: int) -> DataFr
         spent = rows.withColumn("spent", so_far - F.col("words"))
         return spent.filter((F.col("spent") <= F.col("rest")) & (F.col("rest") < F.col("spent") + F.col("words")))
 
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     with_rest = ranges.join(targets.select("source", "rest"), same(ranges, targets)).select(ranges["source"], "range", "words", "rest")
     last = saved(ending(with_rest, "range").select("source", "range", (F.col("rest") - F.col("spent")).alias("rest")), "last_ranges")
     rows = sized.join(last, same(sized, last) & (sized["range"] == last["range"])).select(sized["source"], "_key", "_size", "rest")

@@ -76,7 +76,7 @@ def train(labelled: DataFrame) -> DataFrame:
         if length == 1:
             smoothed = own.withColumns({"p_allowed": F.lit(1 / 256), "p_blocked": F.lit(1 / 256)})
         else:
-            smoothed = own.join(before.select(F.col("sequence").alias("shorter"), "p_allowed", "p_blocked"), "shorter")  # noqa: F821
+            smoothed = own.join(before.select(F.col("sequence").alias("shorter"), "p_allowed", "p_blocked"), "shorter")
         for kind in ("allowed", "blocked"):
             total, followers = F.sum(kind).over(context), F.count_if(F.col(kind) > 0).over(context)
             estimate = (F.col(kind) + (followers + 1) * F.col(f"p_{kind}")) / (total + followers + 1)

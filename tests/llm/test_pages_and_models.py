@@ -15,7 +15,7 @@ needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR name
 
 def test_url_model_agrees_with_held_out_urls(spark):
     rng = random.Random(3)
-    word = lambda letters: "".join(rng.choices(letters, k=8))
+    word = lambda letters: "".join(rng.choices(letters, k=8))
     rows = [(i, f"http://{word('abcde')}.{'org' if i % 2 else 'net'}/{word('abcde')}") for i in range(200)]
     rows += [(i, f"http://{word('vwxyz')}.{'com' if i % 2 else 'net'}/{word('vwxyz')}") for i in range(200, 400)]
     rows += [(400, None), (401, "no scheme"), (402, "HTTP://A.ORG/x?y")]
