@@ -124,11 +124,6 @@ def truncate_text(c, max_chars: int = TEXT_MAX_CHARS) -> Column:
     return F.when(F.length(c) > max_chars, F.concat(F.substring(c, 1, max_chars), F.lit(TRUNCATION_MARK))).otherwise(c)
 
 
-def clean_joined_text(joined, max_chars: int = TEXT_MAX_CHARS) -> Column:
-    """Cleaning of an extracted text: NFKD, white-space runs to one space, trim, cut."""
-    return truncate_text(collapse_space(nfkd(col_(joined))), max_chars)
-
-
 def join_pages(pages) -> Column:
     """Drop pages that are blank after stripping, strip the rest, join by one space.
 

@@ -14,9 +14,10 @@ lacking a text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +73,36 @@ def recorded_strategies(outputs: DataFrame, order: DataFrame) -> list[Strategy]:
     return [Strategy(r["metodo"], int(r["ordem"]), outputs=latest) for r in methods]
 
 
+def file_decoder(files: DataFrame, decode: Callable[[bytes], list[str | None]]) -> Callable[[DataFrame], DataFrame]:
+    """A plug-in for ``Strategy(extract=...)`` from a function that reads one file.
+
+    ``decode`` gets the bytes of a payload of ``files`` (path, content) and
+    returns its text per page.  An exception is recorded as the file's error, so
+    the next method is tried and the run goes on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # One file at a time, so that a task holds the pages of one file.
+            for path, content in zip(batch.column(0), batch.column(1)):
+                pages, error = None, None
+                try:
+                    pages = list(decode(content.as_py()))
+                except Exception as e:
+                    error = f"{type(e).__name__}: {e}"
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path.as_py()], pa.string()), pa.array([pages], pa.list_(pa.string())),
+                     pa.array([None], pa.list_(pa.string())), pa.array([error], pa.string())],
+                    names=["path", "pages", "alt_pages", "erro"],
+                )
+
+    def extract(remaining: DataFrame) -> DataFrame:
+        wanted = files.select("path", "content").join(remaining.select("path"), "path", "left_semi")
+        return wanted.mapInArrow(run, "path string, pages array<string>, alt_pages array<string>, erro string")
+
+    return extract
+
+
 def _cap(c, max_pages: int | None):
     return F.slice(c, 1, max_pages) if max_pages else c
 
@@ -145,7 +176,8 @@ def run_cascade(valid: DataFrame, strategies: list[Strategy], max_pages: int | N
             i = j
         else:
             s = strategies[i]
-            out = s.extract(materialize(remaining)).select("path", "pages", "alt_pages", "erro")
+            # Saved, since later methods, the texts and the attempt log all read it.
+            out = materialize(s.extract(materialize(remaining)).select("path", "pages", "alt_pages", "erro"))
             tried = remaining.join(out.withColumn("_present", F.lit(True)), "path", "left")
             walked = _evaluate(tried.withColumn("metodo", F.lit(s.metodo)).withColumn("ordem", F.lit(s.ordem)), max_pages)
             i += 1

@@ -8,6 +8,8 @@ join is salted for hot keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,12 @@ CORPUS_COLUMNS = [
     "row_id", "colecao", "ano", "titulo", "link", "descricao", "tags", "data_publicacao", "hora_publicacao",
     "chave", "ano_pdf", "caminho_completo", "texto", "tamanho_texto", "tem_erro", "metodo_extracao",
 ]
-_TEXT_SIDE = ["ano_pdf", "caminho_completo", "texto", "tamanho_texto", "tem_erro", "metodo_extracao"]
+_RECORD = ("path", "texto", "tamanho_texto", "tem_erro", "metodo_extracao", "ano")
 
 
-def last_write_wins(texts: DataFrame) -> DataFrame:
-    """One text per chave: the record with the largest path (code-point order)."""
-    return latest_by(texts, ["chave"], ["path"], ["path", "texto", "tamanho_texto", "tem_erro", "metodo_extracao", "ano"])
+def last_write_wins(texts: DataFrame, columns: Sequence[str] = _RECORD) -> DataFrame:
+    """One text per chave: ``columns`` of the record with the largest path (code-point order)."""
+    return latest_by(texts, ["chave"], ["path"], list(columns))
 
 
 def plan_key(plan: DataFrame) -> DataFrame:
@@ -40,8 +42,18 @@ def attach_texts(plan: DataFrame, texts: DataFrame) -> DataFrame:
     return skew_safe_join(left, right, ["chave"], "left", salt_cols=["row_id"]).select(*CORPUS_COLUMNS)
 
 
+def attach_marks(plan: DataFrame, texts: DataFrame, *marks: str) -> DataFrame:
+    """Every plan row with ``marks`` (small columns of ``texts``) and the path of its text.
+
+    For reports that need no text: none is read, sorted or shuffled.
+    """
+    left = plan_key(plan).select("row_id", "colecao", "ano", "chave")
+    right = last_write_wins(texts, ["path", *marks]).withColumnRenamed("path", "caminho_completo")
+    return skew_safe_join(left, right, ["chave"], "left", salt_cols=["row_id"])
+
+
 def match_rate(corpus: DataFrame) -> DataFrame:
-    return corpus.groupBy("colecao").agg(F.count("*").alias("rows"), F.count("texto").alias("matched"))
+    return corpus.groupBy("colecao").agg(F.count("*").alias("rows"), F.count("caminho_completo").alias("matched"))
 
 
 def unmatched_texts(texts: DataFrame, plan: DataFrame) -> DataFrame:
@@ -70,19 +82,16 @@ def rows_with_text(corpus: DataFrame) -> DataFrame:
     return with_text.agg(F.count("*").alias("rows"), F.count_distinct("caminho_completo").alias("distinct_texts"))
 
 
-def search(corpus: DataFrame, term: str = "ção") -> DataFrame:
-    """Rows whose text matches ``term`` (a Java regular expression), ignoring case.
+def search(plan: DataFrame, texts: DataFrame, term: str = "ção") -> DataFrame:
+    """Plan rows whose text matches ``term`` (a Java regular expression), ignoring case.
 
     The term is NFKD-normalized like the texts; matching uses Unicode case
-    folding.  ``hits`` counts non-overlapping matches.
+    folding.  ``hits`` counts non-overlapping matches.  Each text is searched
+    once, however many rows share it, and only its count moves on.
     """
     pattern = "(?iu)" + nfkd_literal(term)
-    hits = F.regexp_count(F.col("texto"), F.lit(pattern))
-    return (
-        corpus.filter(F.col("texto").isNotNull())
-        .select("row_id", "chave", hits.cast("long").alias("hits"))
-        .filter(F.col("hits") > 0)
-    )
+    counted = texts.select("chave", "path", F.regexp_count(F.col("texto"), F.lit(pattern)).cast("long").alias("hits"))
+    return attach_marks(plan, counted, "hits").filter(F.col("hits") > 0).select("row_id", "chave", "hits")
 
 
 def year_in_range(ano_col, lo: str, hi: str):

@@ -101,10 +101,6 @@ def ingest(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records(kept_pages(parsed, stops)), stops
 
 
-def year_domain(spark, hi: int = LAST_YEAR, lo: int = FIRST_YEAR) -> DataFrame:
-    return spark.range(1).select(F.explode(F.sequence(F.lit(hi), F.lit(lo), F.lit(-1)).cast("array<string>")).alias("ano"))
-
-
 def page_url(colecao, ano, b_start, base_url: str = DEFAULT_BASE_URL) -> F.Column:
     root = F.concat(F.lit(base_url), colecao, F.lit("/atos-normativos/resolucoes/"), ano)
     return F.when(b_start > 0, F.concat(root, F.lit("?b_start:int="), b_start.cast("string"))).otherwise(root)

@@ -82,6 +82,11 @@ def corpus_rows(spark, d):
     return co.attach_texts(plan_rows(spark, d), texts(spark, d).select(*ca.TEXT_COLUMNS))
 
 
+def corpus_marks(spark, d, *marks: str):
+    """The corpus without its texts, for reports that only need ``marks`` of them."""
+    return co.attach_marks(plan_rows(spark, d), texts(spark, d), *marks)
+
+
 # ------------------------------------------------------------ listing jobs
 def listing_crawl_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of every listed act, stop-at-first-empty-page per collection and year.
@@ -365,7 +370,7 @@ def write_corpus(corpus: DataFrame, path: str) -> DataFrame:
 
 
 def match_rate(spark, tables_dir):
-    return co.match_rate(corpus_rows(spark, tables_dir))
+    return co.match_rate(corpus_marks(spark, tables_dir))
 
 
 def unmatched_texts(spark, tables_dir):
@@ -373,23 +378,23 @@ def unmatched_texts(spark, tables_dir):
 
 
 def extraction_coverage(spark, tables_dir):
-    return co.coverage(corpus_rows(spark, tables_dir))
+    return co.coverage(corpus_marks(spark, tables_dir, "tem_erro"))
 
 
 def method_counts(spark, tables_dir):
-    return co.method_counts(corpus_rows(spark, tables_dir))
+    return co.method_counts(corpus_marks(spark, tables_dir, "tem_erro", "metodo_extracao"))
 
 
 def rows_per_year(spark, tables_dir):
-    return co.rows_per_year(corpus_rows(spark, tables_dir))
+    return co.rows_per_year(corpus_marks(spark, tables_dir, "tamanho_texto"))
 
 
 def rows_with_text(spark, tables_dir):
-    return co.rows_with_text(corpus_rows(spark, tables_dir))
+    return co.rows_with_text(corpus_marks(spark, tables_dir, "tamanho_texto"))
 
 
 def text_search(spark, tables_dir, term: str = "ção"):
-    return co.search(corpus_rows(spark, tables_dir), term)
+    return co.search(plan_rows(spark, tables_dir), texts(spark, tables_dir), term)
 
 
 def recent_years_corpus(spark, tables_dir, lo: str = "2020", hi: str = "2025"):
@@ -401,7 +406,7 @@ def recent_years_corpus(spark, tables_dir, lo: str = "2020", hi: str = "2025"):
 
 
 def corpus_completeness_by_year(spark, tables_dir):
-    return co.completeness(ledger_rows(spark, tables_dir), corpus_rows(spark, tables_dir))
+    return co.completeness(ledger_rows(spark, tables_dir), corpus_marks(spark, tables_dir, "tem_erro"))
 
 
 def collection_summary(spark, tables_dir):

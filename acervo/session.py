@@ -123,12 +123,3 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a Hadoop glob ``pattern`` (a listing, no data read)."""
     fs, hpath = _fs(spark, pattern)
     return [st.getPath().toString() for st in (fs.globStatus(hpath) or [])]
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be inspected with ``os``."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -7,6 +7,7 @@ malformed file fails loudly instead of silently changing a column's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, TS, B = T.StringType(), T.IntegerType(), T.LongType(), T.TimestampType(), T.BooleanType()
@@ -66,6 +67,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_payload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The PDF files of a folder tree, with the columns of the ``pdf_files`` table."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.{pdf,PDF}").load(folder))
+    return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same landed table as a file stream: each new Parquet file becomes new rows.
 
