@@ -9,7 +9,6 @@ to a machine-local path on a real cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone

@@ -132,11 +132,16 @@ def ledger_stream(spark: SparkSession, tables_dir: str, state_dir: str, checkpoi
 
 
 # -------------------------------------------------------------------- texts
-def _batch_texts(spark, tables_dir: str, payloads: DataFrame) -> DataFrame:
-    strategies = ca.recorded_strategies(read_table(spark, tables_dir, "strategy_outputs"),
-                                        read_table(spark, tables_dir, "strategy_order"))
-    # Verdicts hold no payload bytes; materializing them reads the batch's files once.
-    return ca.extract_texts(materialize(tr.triage(payloads)), strategies).select(*ca.TEXT_COLUMNS)
+def _verdicts(payloads: DataFrame) -> DataFrame:
+    """Triage verdicts of a batch, saved: they hold no payload bytes, so these are read once and never move."""
+    return materialize(tr.triage(payloads))
+
+
+def _batch_texts(spark, tables_dir: str, verdicts: DataFrame) -> DataFrame:
+    """Text records of a batch; only the outputs of its own paths are aggregated and joined."""
+    outputs = read_table(spark, tables_dir, "strategy_outputs").join(verdicts.select("path"), "path", "left_semi")
+    strategies = ca.recorded_strategies(outputs, read_table(spark, tables_dir, "strategy_order"))
+    return ca.extract_texts(verdicts, strategies).select(*ca.TEXT_COLUMNS)
 
 
 def incremental_texts(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
@@ -147,10 +152,10 @@ def incremental_texts(spark: SparkSession, tables_dir: str, state_dir: str, chec
     def handle(batch: DataFrame, batch_id: int):
         if out.committed(batch_id):
             return
-        new = batch
+        new = _verdicts(batch)
         done = out.all()
         if done is not None:
-            new = batch.join(done.select("path"), "path", "left_anti")
+            new = materialize(new.join(done.select("path"), "path", "left_anti"))
         out.commit(batch_id, _batch_texts(spark, tables_dir, new))
 
     stream = read_stream(spark, tables_dir, "pdf_files", max_files_per_trigger)
@@ -165,7 +170,7 @@ def _keyed_texts(texts: DataFrame) -> DataFrame:
 def _text_key_table(spark: SparkSession, tables_dir: str, base: str) -> PartitionedTable:
     """Texts by key, partitioned by (colecao, ano) as the key is: a batch of newly
     landed files rewrites only the year folders it holds."""
-    schema = _keyed_texts(_batch_texts(spark, tables_dir, spark.createDataFrame([], SCHEMAS["pdf_files"]))).schema
+    schema = _keyed_texts(_batch_texts(spark, tables_dir, tr.triage(spark.createDataFrame([], SCHEMAS["pdf_files"])))).schema
     return PartitionedTable(spark, base, ["colecao", "ano"], schema)
 
 
@@ -185,7 +190,7 @@ def text_upsert(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint
     def handle(batch: DataFrame, batch_id: int):
         if table.committed(batch_id):
             return
-        _upsert_texts(table, batch_id, _keyed_texts(_batch_texts(spark, tables_dir, batch)))
+        _upsert_texts(table, batch_id, _keyed_texts(_batch_texts(spark, tables_dir, _verdicts(batch))))
 
     stream = read_stream(spark, tables_dir, "pdf_files", max_files_per_trigger)
     return _drive(stream, handle, checkpoint, available_now), table
@@ -226,32 +231,28 @@ def corpus_refresh(spark: SparkSession, tables_dir: str, state_dir: str, checkpo
     def handle(batch: DataFrame, batch_id: int):
         if corpus_table.committed(batch_id):
             return
-        batch = batch.persist()
-        try:
-            new_meta = batch.filter(F.col("kind") == "meta").select("m.*")
-            new_pdf = batch.filter(F.col("kind") == "pdf").select("p.*")
-            collections = materialize(new_meta.select("colecao").distinct())
-            if not meta_state.committed(batch_id):
-                prev_meta = meta_state.touched(collections)
-                meta_rows = new_meta if prev_meta is None else prev_meta.unionByName(new_meta)
-                meta_state.replace(batch_id, materialize(md.current_metadata(meta_rows)))
-            fresh = materialize(_keyed_texts(_batch_texts(spark, tables_dir, new_pdf)))
-            if not text_state.committed(batch_id):
-                _upsert_texts(text_state, batch_id, fresh)
-            plan = aq.plan_rows(meta_state.latest(), None)
-            touched = fresh.select("colecao", F.col("ano").alias("ano_dir")).unionByName(
-                plan.join(collections, "colecao", "left_semi").select(*_FOLDER_PARTS)
-            )
-            old = corpus_table.latest()
-            if old is not None:
-                touched = touched.unionByName(old.join(collections, "colecao", "left_semi").select(*_FOLDER_PARTS))
-            touched = materialize(touched.distinct())
-            texts = text_state.touched(touched.withColumnRenamed("ano_dir", "ano"))
-            corpus = _corpus_rows(plan.join(touched, _FOLDER_PARTS, "left_semi"),
-                                  texts if texts is not None else spark.createDataFrame([], text_state.schema))
-            corpus_table.replace(batch_id, materialize(corpus), partitions=touched)
-        finally:
-            batch.unpersist()
+        new_meta = materialize(batch.filter(F.col("kind") == "meta").select("m.*"))
+        verdicts = _verdicts(batch.filter(F.col("kind") == "pdf").select("p.*"))
+        collections = materialize(new_meta.select("colecao").distinct())
+        if not meta_state.committed(batch_id):
+            prev_meta = meta_state.touched(collections)
+            meta_rows = new_meta if prev_meta is None else prev_meta.unionByName(new_meta)
+            meta_state.replace(batch_id, materialize(md.current_metadata(meta_rows)))
+        fresh = materialize(_keyed_texts(_batch_texts(spark, tables_dir, verdicts)))
+        if not text_state.committed(batch_id):
+            _upsert_texts(text_state, batch_id, fresh)
+        plan = aq.plan_rows(meta_state.latest(), None)
+        touched = fresh.select("colecao", F.col("ano").alias("ano_dir")).unionByName(
+            plan.join(collections, "colecao", "left_semi").select(*_FOLDER_PARTS)
+        )
+        old = corpus_table.latest()
+        if old is not None:
+            touched = touched.unionByName(old.join(collections, "colecao", "left_semi").select(*_FOLDER_PARTS))
+        touched = materialize(touched.distinct())
+        texts = text_state.touched(touched.withColumnRenamed("ano_dir", "ano"))
+        corpus = _corpus_rows(plan.join(touched, _FOLDER_PARTS, "left_semi"),
+                              texts if texts is not None else spark.createDataFrame([], text_state.schema))
+        corpus_table.replace(batch_id, materialize(corpus), partitions=touched)
 
     return _drive(envelope, handle, checkpoint, available_now), corpus_table
 
