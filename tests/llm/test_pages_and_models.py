@@ -87,8 +87,13 @@ def test_nbest_segmentations_equal_enumeration():
 
     for word in ("▁these", "▁ações", "▁a"):
         assert np.allclose([s for s, _ in pieces.n_best(word, 4)], sorted(every(word), reverse=True)[:4])
-    _, scores, _ = pieces.encode("these were", 4)
+    _, scores, _ = pieces.encode(pieces.split("these were"), 4)
     both = sorted((a + b for a in every("▁these") for b in every("▁were")), reverse=True)
     assert np.allclose(scores, both[:4])
     for text in ("", " a", "a  b ", "é😀\tz\n\nx"):
-        assert pieces.decode(pieces.encode(text, 2)[0]) == text
+        assert pieces.decode(pieces.encode(pieces.split(text), 2)[0]) == text
+    words = ["▁these", "▁", "\n", "▁日本é😀x", "▁\ue000\ue001", "▁ações,&&&", "é" * 30]
+    pieces.learn([words, []])
+    for word in words:
+        ids, score, gap = pieces._best_two(word)
+        assert pieces.known[word][0] == ids and np.allclose(pieces.known[word][1:], (score, gap))
