@@ -212,11 +212,11 @@ class Pieces:
             return [], [0.0], [[]]
         get = self.known.get
         known = [get(w) or self.word(w) for w in words]
-        each, scores, gaps = zip(*known)
-        ids, score = list(chain.from_iterable(each)), math.fsum(scores)
+        each = [k[0] for k in known]
+        ids, score = list(chain.from_iterable(each)), math.fsum([k[1] for k in known])
         choices = [(0.0, [])]
         if n > 1:
-            gaps = np.array(gaps)
+            gaps = np.array([k[2] for k in known])
             near = np.argpartition(gaps, n - 2)[: n - 1] if len(gaps) >= n else np.arange(len(gaps))
             near = sorted(i for i in near.tolist() if gaps[i] < math.inf)
             starts = np.concatenate(([0], np.cumsum(list(map(len, each))))) if near else []
@@ -285,7 +285,7 @@ def decoded(rows: DataFrame, model_file: str, pieces: str = "pieces", to: str =
         for batch in batches:
             for low in range(0, len(batch), 200):
                 part = batch.slice(low, 200)
-                texts = [processor.decode(ids.values.to_pylist()) if ids.is_valid and len(ids) else "" for ids in part.column(at)]
+                texts = [processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid and len(ids) else "" for ids in part.column(at)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=names)
 
     return rows.mapInArrow(run, schema)
