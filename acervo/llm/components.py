@@ -15,9 +15,9 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 def _is_star(edges: DataFrame) -> bool:
     """Whether every node hangs on one root that hangs on nothing."""
-    tied = edges.groupBy("u").agg(F.count("*").alias("c")).filter("c > 1").select("u").limit(1)
-    chained = edges.select(F.col("v").alias("u")).join(edges.select("u"), "u", "left_semi").limit(1)
-    return not tied.unionByName(chained).take(1)
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("e"))
+    nodes = ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least"))
+    return nodes.filter("up > 1 or (up = 1 and least = 0)").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
