@@ -18,14 +18,16 @@ from acervo.llm.words import covered, mix, prefix_sums, repeated, slices, span_h
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 #: Rule name -> condition on the measurements under which a document fails.
-#: A rule's bit is its position in this table; new rules go to the end.
+#: A rule's bit is its position in this table; new rules go to the end.  The limits
+#: of symbols (0.1 per word) and of the mean word length (3 to 10) are the customary
+#: ones for web text.
 RULES = {
     "few_words": "n_words < 50",
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
-    "symbols": "n_symbols > 2 * n_words",
+    "symbols": "10 * n_symbols > n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
-    "short_words": "word_chars < 2 * n_words",
-    "long_words": "word_chars > 30 * n_words",
+    "short_words": "word_chars < 3 * n_words",
+    "long_words": "word_chars > 10 * n_words",
 }
 
 #: Policy version -> rules it enforces.

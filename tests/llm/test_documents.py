@@ -53,6 +53,21 @@ def test_quality_ledger_and_ablation(spark):
     assert effect == {"few_words": (2, 1), "repeated_words": (1, 0)}
 
 
+def test_quality_limits_of_symbols_and_word_length(spark):
+    # Made-up texts of 80 different words each.
+    def text(form):
+        return " ".join(form.format(i) for i in range(10, 90))
+
+    rows = [
+        (1, text("word{}")), (2, text("word{} on |")), (3, text("{}")), (4, text("lengthyword{}")),
+        (5, text("word{}") + " #" * 8), (6, text("word{}") + " #" * 9),
+    ]
+    entries = quality_rules.ledger(frame(spark, rows))
+    failed = {r.doc_id: r.failed for r in entries.collect()}
+    none, symbols, short, long = 0, *(quality_rules.mask((rule,)) for rule in ("symbols", "short_words", "long_words"))
+    assert failed == {1: none, 2: symbols, 3: short, 4: long, 5: none, 6: symbols}
+
+
 def test_personal_data_by_form(spark):
     # Invented addresses and numbers.
     text = "é a@b.co 1.2.3.4.5 999.1.1.1 x 4111 1111 1111 1111 and 4111-1111-1111-1112 or +1 (988) 555-2485"
