@@ -16,9 +16,6 @@ from acervo.llm.common import saved
 
 #: Longest character sequence: a character and up to four before it.
 ORDER = 5
-#: A sequence enters the model if its share of all places is at least one in this
-#: number.  So a length has at most this many sequences, and the model can be broadcast.
-SEQUENCES = 20_000
 #: Steps of the score, per character, among which the threshold is chosen, and its limits.
 STEP, LIMIT = 0.01, 10.0
 
@@ -44,13 +41,18 @@ def _fitting_rule(rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
+def _beginnings(back: str) -> Column:
+    """The first character, the first two and so on."""
+    return F.explode(F.transform(F.sequence(F.lit(1), F.length(back)), lambda k: F.substring(F.col(back), F.lit(1), k))).alias("sequence")
+
+
 def _places(address: str) -> Column:
     """For every character the characters up to it, read backwards, at most ORDER of them."""
     return F.explode(F.regexp_extract_all(F.reverse(address), F.lit(f"(?s)(?=(.{{1,{ORDER}}}))"), 1)).alias("back")
 
 
 def train(labelled: DataFrame) -> DataFrame:
-    """Log-likelihood ratio of each frequent character sequence.
+    """Log-likelihood ratio of every character sequence.
 
     ``labelled`` has address, allowed and blocked (numbers of URLs).  Each
     length's estimate is smoothed with that of the next shorter context, in
@@ -58,15 +60,12 @@ def train(labelled: DataFrame) -> DataFrame:
     Returns sequence (backwards: the character first) and ratio.
     """
     places = labelled.select(_places("address"), "allowed", "blocked")
-    parts = F.explode(F.transform(F.sequence(F.lit(1), F.length("back")), lambda k: F.substring(F.col("back"), F.lit(1), k)))
     counts = (
         places.groupBy("back").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
-        .select(parts.alias("sequence"), "allowed", "blocked")
+        .select(_beginnings("back"), "allowed", "blocked")
         .groupBy("sequence").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
     )
     counts = saved(counts.withColumn("length", F.length("sequence")), "sequences")
-    n = counts.filter("length = 1").agg(F.sum(F.col("allowed") + F.col("blocked"))).first()[0] or 0
-    counts = saved(counts.filter((F.col("allowed") + F.col("blocked")) * SEQUENCES >= n), "frequent")
     levels = None
     for length in range(1, ORDER + 1):
         own = counts.filter(F.col("length") == length).withColumns(
@@ -89,13 +88,11 @@ def train(labelled: DataFrame) -> DataFrame:
 def score(addresses: DataFrame, model: DataFrame) -> DataFrame:
     """Mean ratio over the characters of each distinct ``address``: the longest known sequence counts."""
     places = addresses.select("address").distinct().select("address", _places("address"))
-    ratio = F.lit(0.0)
-    for length in range(1, ORDER + 1):
-        known = model.filter(F.length("sequence") == length).select(F.col("sequence").alias("s"), F.col("ratio").alias(f"r{length}"))
-        # At most SEQUENCES rows each.
-        places = places.join(F.broadcast(known), F.substring("back", 1, length) == F.col("s"), "left").drop("s")
-        ratio = F.coalesce(F.col(f"r{length}"), ratio)
-    return places.groupBy("address").agg(F.avg(ratio).alias("score"))
+    # Places repeat a lot: look each different one up once.
+    backs = places.select("back").distinct().select("back", _beginnings("back"))
+    known = backs.join(model, "sequence").groupBy("back").agg(F.max_by("ratio", F.length("sequence")).alias("ratio"))
+    places = places.join(saved(known, "ratios"), "back", "left")
+    return places.groupBy("address").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
 
 
 def threshold(scored: DataFrame) -> float:

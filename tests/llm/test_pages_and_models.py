@@ -27,6 +27,18 @@ def test_url_model_agrees_with_held_out_urls(spark):
     assert (got[402].host, got[402].path, got[402].rule) == ("a.org", "/x", "org/") and got[400].host == ""
 
 
+def test_url_model_keeps_rare_sequences(spark):
+    # Made-up addresses: one host is a tiny share of all characters.
+    rows = [("common.org/page", 1_000_000, 0), ("common.org/list", 0, 1_000_000), ("zebra.net", 0, 1)]
+    model = url_filter.train(spark.createDataFrame(rows, "address string, allowed long, blocked long"))
+    kept = {r.sequence for r in model.collect()}
+    assert {"arbez", "ten.a"} <= kept
+    scores = url_filter.score(spark.createDataFrame([("zebra.net",), ("",)], "address string"), model).collect()
+    ratio = {r.sequence: r.ratio for r in model.collect()}
+    longest = [ratio["zebra.net"[max(0, i - 5) : i][::-1]] for i in range(1, 10)]
+    assert [r.address for r in scores] == ["zebra.net"] and abs(scores[0].score - sum(longest) / 9) < 1e-9
+
+
 def test_tree_marginals_equal_enumeration():
     parent, rng = [-1, 0, 0, 1, 1], np.random.default_rng(1)
     own, pair = rng.normal(size=(5, 2)), rng.normal(size=(2, 2))
