@@ -27,13 +27,19 @@ FORMS = {
 _SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: Kind of the identifiers that contexts reveal, and their least length.
-LEARNED, LEAST = "id", 8
-_CANDIDATE = r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*+"
+#: Kind of the identifiers that contexts reveal.
+LEARNED = "id"
+#: Takes the place of what a form has matched, when further identifiers are sought.
+_TAKEN = "\0"
+_DIGIT_WORD = r"[^0-9\x00\x20\x09-\x0D]*+[0-9][^\x00\x20\x09-\x0D]*+"
+_WORD = rf"(?<![^\x00\x20\x09-\x0D]){_DIGIT_WORD}"
+#: Neighbouring words of one line that all hold a digit.
+_RUN = rf"{_WORD}(?:[\x20\x09]++{_DIGIT_WORD})*+"
 #: Times that patterns and mentions score each other, and the score of a find.
 ITERATIONS, CONFIDENT = 3, 0.8
 
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
+_MENTION = "array<struct<kind:string,start:int,end:int,value:string,context:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -61,60 +67,89 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, form: str, valid, made) -> Column:
-    """What ``made`` returns for each valid match, in order.
+def _mentions(text: Column, form: str, kind: str, valid=lambda value: F.lit(True)) -> Column:
+    """Valid matches in order: kind, start, end, value and context, the word before.
 
     A match's place follows from the lengths of the pieces between matches.
-    ``made`` gets the start, the end, the match and the piece before it.
     """
     pieces, found = F.split(text, form), F.regexp_extract_all(text, F.lit(form), 0)
     pairs = F.zip_with(found, F.slice(pieces, 1, F.size(found)), lambda value, before: F.struct(value.alias("value"), before.alias("before")))
-    empty = F.filter(F.transform(pairs, lambda p: made(F.lit(0), F.lit(0), p["value"], p["before"])), lambda _: F.lit(False))
+
+    def mention(start: Column, value: Column, before: Column) -> Column:
+        word = F.lower(F.regexp_extract(F.right(before, F.lit(40)), r"(\x00|[^\x00\x20\x09-\x0D]+)[\x20\x09-\x0D]*\z", 1))
+        return F.struct(
+            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), word.alias("context")
+        )
+
+    empty = F.filter(F.transform(pairs, lambda p: mention(F.lit(0), p["value"], p["before"])), lambda _: F.lit(False))
 
     def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = start + F.length(pair["value"])
-        own = F.array(made(start, end, pair["value"], pair["before"]))
-        return F.struct(end.alias("at"), F.when(valid(pair["value"]), F.concat(state["spans"], own)).otherwise(state["spans"]).alias("spans"))
+        start, value = state["at"] + F.length(pair["before"]), pair["value"]
+        own = F.array(mention(start, value, F.concat(state["last"], pair["before"])))
+        return F.struct(
+            (start + F.length(value)).alias("at"), F.right(value, F.lit(40)).alias("last"),
+            F.when(valid(value), F.concat(state["mentions"], own)).otherwise(state["mentions"]).alias("mentions"),
+        )
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda state: state["spans"])
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), empty.alias("mentions"))
+    return F.aggregate(pairs, start, step, lambda state: state["mentions"]).cast(_MENTION)
 
 
 def _of_kind(text: Column, kind: str) -> Column:
-    made = lambda start, end, *_: F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"))
-    spans = _spans(text, FORMS[kind], lambda value: _valid(kind, value), made).cast(_SPAN)
     sign = F.contains(text, F.lit(_SIGNS[kind])) if kind in _SIGNS else text.rlike("[0-9]")
-    return F.when(sign, spans).otherwise(F.array().cast(_SPAN))
+    return F.when(sign, _mentions(text, FORMS[kind], kind, lambda value: _valid(kind, value))).otherwise(F.array().cast(_MENTION))
 
 
-def _candidates(text: Column) -> Column:
-    """Words with a digit, with the word before and the beginning of their own."""
+def _without(text: Column, seeds: Column) -> Column:
+    """``text`` with every character of the seeds replaced, so that places stay."""
 
-    def made(start: Column, end: Column, value: Column, before: Column) -> Column:
-        word = F.lower(F.regexp_extract(F.right(before, F.lit(40)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*\z", 1))
-        return F.struct(
-            start.alias("start"), end.alias("end"), F.concat(F.lit("after "), word).alias("context"),
-            F.concat(F.lit("begins "), F.substring(value, 1, 4)).alias("head"),
-        )
+    def step(state: Column, span: Column) -> Column:
+        start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        gap = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(end.alias("at"), F.concat(state["out"], gap, F.repeat(F.lit(_TAKEN), end - start)).alias("out"))
 
-    long = lambda value: F.length(value) >= LEAST
-    return F.when(text.rlike("[0-9]"), _spans(text, _CANDIDATE, long, made))
+    spans = F.array_sort(F.transform(seeds, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(seeds) == 0, text).otherwise(rest)
+
+
+def _candidates(found: DataFrame) -> DataFrame:
+    """Seeds, runs and the words of longer runs: _doc, start, end, context, head, known and votes.
+
+    A run's first word shares the run's context and beginning; these count once.
+    """
+    added = lambda known: {"known": F.lit(known), "votes": F.lit(True)}
+    seeds = found.select("_doc", F.inline("seeds")).withColumns(added(True))
+    runs = found.select("_doc", F.inline("runs")).withColumns(added(False))
+    words = runs.filter(F.col("value").rlike(r"[\x20\x09]")).select(
+        "_doc", F.col("start").alias("at"), F.col("context").alias("before"), F.inline(_mentions(F.col("value"), _WORD, LEARNED)), "known"
+    )
+    words = words.withColumns({
+        "votes": F.col("start") > 0, "context": F.when(F.col("start") > 0, F.col("context")).otherwise(F.col("before")),
+        "start": F.col("at") + F.col("start"), "end": F.col("at") + F.col("end"),
+    })
+    # What follows a number or another identifier has no word of its own; all such share a pattern.
+    context = F.when(F.col("context").rlike(r"[0-9@\x00]"), "follows another").otherwise(F.concat(F.lit("after "), "context"))
+    # A value of up to four characters is no beginning of a longer one.
+    head = F.when(F.length("value") > 4, F.substring("value", 1, 4)).otherwise(F.concat("value", F.lit(" ")))
+    return seeds.unionByName(runs).unionByName(words.drop("at", "before")).select(
+        "_doc", "start", "end", context.alias("context"), F.concat(F.lit("begins "), head).alias("head"), "known", "votes"
+    )
 
 
 def _learned(found: DataFrame) -> DataFrame:
     """Mentions (_doc, start, end) that the patterns of known ones reveal."""
-    mentions = found.select("_doc", "base", F.explode("candidates").alias("m")).select("_doc", "m.*", "base")
-    known = F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))
-    mentions = saved(mentions.select("_doc", "start", "end", "context", "head", known.alias("known")), "mentions")
+    mentions = saved(_candidates(found), "mentions")
     scored = mentions.withColumn("score", F.col("known").cast("double"))
     for _ in range(ITERATIONS):
-        patterns = scored.select(F.explode(F.array("context", "head")).alias("pattern"), "score")
+        patterns = scored.filter("votes").select(F.explode(F.array("context", "head")).alias("pattern"), "score")
         # One more mention than seen, so that rare patterns stay doubtful.
         trust = saved(patterns.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust")), "patterns")
         for role in ("context", "head"):
-            scored = scored.join(trust.withColumnsRenamed({"pattern": role, "trust": f"by_{role}"}), role)
-        score = F.when(F.col("known"), 1.0).otherwise(1 - (1 - F.col("by_context")) * (1 - F.col("by_head")))
-        scored = saved(scored.select(*mentions.columns, score.alias("score")), "scores")
+            scored = scored.join(trust.withColumnsRenamed({"pattern": role, "trust": f"by_{role}"}), role, "left")
+        doubt = (1 - F.coalesce("by_context", F.lit(0.0))) * (1 - F.coalesce("by_head", F.lit(0.0)))
+        scored = saved(scored.select(*mentions.columns, F.when(F.col("known"), 1.0).otherwise(1 - doubt).alias("score")), "scores")
     return scored.filter(~F.col("known") & (F.col("score") >= CONFIDENT)).select("_doc", "start", "end")
 
 
@@ -123,18 +158,19 @@ def find(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFra
 
     Returns one row per input row: ``id_col``, _doc (a key of its content), base
     (spans by form: kind, start, end; in the order of the kinds, then of the
-    starts) and learned (further ones that contexts reveal; they don't overlap
-    those of base).  Null and empty texts have none; repeated rows have the same.
+    starts) and learned (further ones that contexts reveal: words with a digit and
+    runs of them; they don't overlap those of base, but a run may hold words that
+    are listed too).  Null and empty texts have none; repeated rows have the same.
     """
-    source = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(
-        F.col(id_col), row_key(id_col, text).alias("_doc"), F.concat(*[_of_kind(source, kind) for kind in FORMS]).alias("base"),
-        _candidates(source).alias("candidates"),
-    )
-    found = saved(found, "found")
+    found = docs.select(F.col(id_col), row_key(id_col, text).alias("_doc"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    found = found.withColumn("seeds", F.concat(*[_of_kind(F.col("_text"), kind) for kind in FORMS]))
+    found = found.withColumn("_rest", _without(F.col("_text"), F.col("seeds")))
+    runs = F.when(F.col("_rest").rlike("[0-9]"), _mentions(F.col("_rest"), _RUN, LEARNED))
+    found = saved(found.select(id_col, "_doc", "seeds", runs.alias("runs")), "found")
+    base = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).cast(_SPAN)
     span = F.struct(F.lit(LEARNED).alias("kind"), F.col("start"), F.col("end"))
     learned = _learned(found).groupBy("_doc").agg(F.array_sort(F.collect_set(span)).cast(_SPAN).alias("learned"))
-    return found.drop("candidates").join(saved(learned, "learned"), "_doc", "left").withColumn(
+    return found.select(id_col, "_doc", base.alias("base")).join(saved(learned, "learned"), "_doc", "left").withColumn(
         "learned", F.coalesce("learned", F.array().cast(_SPAN))
     )
 

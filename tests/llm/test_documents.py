@@ -77,6 +77,20 @@ def test_personal_data_by_form(spark):
     assert hidden == {1: "to <email> now", 2: None}
 
 
+def test_personal_data_by_context(spark):
+    # Invented addresses and numbers.  Each of three words introduces one known form.
+    rows = [(i, f"call +{i} (988) 555-{i}85 or write {chr(55 + i) * 5}@b.co or pay 4111 1111 1111 1111 for {i} days") for i in range(10, 30)]
+    new = {
+        40: "please call 555 0172 today", 41: "or write x-77 soon", 42: "they pay DE89 3704 0044 0532 0130 00 now",
+        43: "wait for 12 days", 44: "to a@b.co 31 times",
+    }
+    docs = frame(spark, rows + list(new.items()))
+    hidden = {r.doc_id: r.text for r in private_data.masked(docs).collect()}
+    assert {i: hidden[i] for i in new} == {
+        40: "please call <id> today", 41: "or write <id> soon", 42: "they pay <id> now", 43: new[43], 44: "to <email> 31 times",
+    }
+
+
 def test_mix_meets_budgets_exactly(spark):
     rows = [(i, "w " * (i % 9), "abc"[i % 3]) for i in range(90)] + [(90, "v " * 700, None), (91, None, "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
