@@ -24,14 +24,16 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles.
 
-    The one with the smallest id stays; of repeated rows, one. Without an id
-    a document is compared as any other, but stays only if its group has none.
+    The one with the smallest id stays, those without an id come last; of
+    repeated rows, one.  Documents that share an id but no text are not repeats.
     """
-    groups = minhash_dedup.near_duplicates(docs, size=5, threshold=80).filter("kept")
-    groups = saved(groups.select(F.col("doc_id").alias("_kept")).distinct(), "kept")
-    # Few rows share an id, so these windows stay small.
-    one = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64("text"))
-    kept = docs.join(groups.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("_row", row)
+    groups = minhash_dedup.near_duplicates(rows, id_col="_row", size=5, threshold=80).filter("kept")
+    groups = saved(groups.select("_row").distinct(), "kept")
+    # Few rows are repeated, so these windows stay small.
+    one = Window.partitionBy("_row").orderBy(F.xxhash64("text"))
+    kept = rows.join(groups.hint("merge"), "_row", "left_semi")
     return kept.withColumn("_n", F.row_number().over(one)).filter("_n = 1").select(*docs.columns)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from acervo.llm import minhash_dedup, private_data, quality_rules, source_mix, substring_dedup
 
 ODD = [
@@ -43,6 +44,14 @@ def test_near_duplicates_are_grouped_through_links(spark):
     assert got[9].component_id == 8 and got[1].n_shingles == 0 and got[1].kept and got[4].n_shingles == 1
 
 
+def test_pipeline_drops_only_rows_with_a_repeated_text(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, a), (1, b), (2, a + " more"), (None, b + " more"), (None, c), (None, c + " more"), (None, d), (3, d), (3, d)]
+    left = corpus_pipeline.near_duplicates(spark, frame(spark, rows), "").collect()
+    named = Counter((r.doc_id, r.text[0]) for r in left)
+    assert named == Counter([(1, "a"), (1, "b"), (None, "c"), (3, "d")])
+
+
 def test_quality_ledger_and_ablation(spark):
     rows = [(1, "a b c a b c\n# x\n# x"), (2, None), (3, " ".join(f"word{i}" for i in range(80)))]
     entries = quality_rules.ledger(frame(spark, rows)).cache()
