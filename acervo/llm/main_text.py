@@ -85,6 +85,8 @@ class Page:
                     flush()
                 continue
             flush()
+            if tag == "svg" and found[0].endswith("/>"):  # closed already
+                continue
             if tag in _RAW:
                 end = _RAW[tag].search(source, at)
                 at = end.end() if end else len(source)

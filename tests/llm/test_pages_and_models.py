@@ -60,6 +60,11 @@ def test_main_text_on_layouts_with_unseen_words():
     assert main_text.main_text("", model) == ""
 
 
+def test_text_after_a_self_closed_icon_is_read():
+    page = main_text.Page('<p>one <svg class="i"/> two</p><svg><text>icon</text></svg><p>three</p><svg />four')
+    assert " ".join(" ".join(text for _, text in page.blocks).split()) == "one two three four"
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centre = rng.normal(size=(6, 8))
