@@ -1,8 +1,8 @@
 """Exact removal of long word passages that occur more than once in a corpus.
 
-The windows of ``size`` words are the edges of a De Bruijn graph.  Runs of
-neighbouring windows that share their least word group (a minimizer) are
-compacted into one path, so a corpus of N words moves about N/14 short rows
+The windows of ``size`` words are compared without building a graph of them.
+Runs of neighbouring windows that share their least word group (a minimizer) are
+compacted into one path inside their document, so a corpus of N words moves about N/14 short rows
 instead of N windows.  A path that occurs twice repeats in all its windows; the
 few paths that share only their minimizer with another one are verified window
 by window at their source coordinates.
