@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.llm import (
+    conversation_repair,
     main_text,
     minhash_dedup,
     piece_nbest,
@@ -15,11 +18,13 @@ from acervo.llm import (
     quality_rules,
     source_mix,
     substring_dedup,
+    token_alignment,
     token_files,
+    toxicity,
     url_filter,
     vector_dedup,
 )
-from acervo.llm.common import table
+from acervo.llm.common import saved, table
 from acervo.session import new_run_dir
 
 #: Words of a passage that may not occur twice.
@@ -103,3 +108,56 @@ def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page."""
     return main_text.extract(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer fit together in each document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align(table(spark, tables_dir, "documents"), *files)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, learnt from three in four of the labelled documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    restorer = toxicity.Restorer(toxicity.log_probabilities(toxicity.character_counts(docs)))
+    labels = table(spark, tables_dir, "labels").filter(~toxicity.held_out())
+    scores = toxicity.score(docs, restorer, toxicity.fit(docs, labels, restorer))
+    return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repaired_digests(numbered: DataFrame) -> DataFrame:
+    """Faults and audit of each numbered conversation, with a digest of its repaired turns."""
+    audits = saved(conversation_repair.audit(numbered), "audits")
+    turns = conversation_repair.repaired(numbered, audits)
+    return audits.drop("turns").join(_digests(turns), "conversation", "left").withColumnRenamed("conversation", "conv_id")
+
+
+def _digests(turns: DataFrame) -> DataFrame:
+    """SHA-256 of the lines ``role:text`` of every conversation, read one after another."""
+    lines = turns.select("conversation", "position", F.concat_ws(":", "role", "text").alias("line"))
+    ordered = lines.repartition("conversation").sortWithinPartitions("conversation", "position")
+
+    def run(batches):
+        names, digests, own, before = [], [], None, None
+
+        def rows():
+            return pa.RecordBatch.from_arrays([pa.array(names, kind), pa.array(digests, pa.string())], names=["conversation", "repaired_sha256"])
+
+        for batch in batches:
+            kind = batch.schema.field(0).type
+            for conversation, line in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                if own is None or conversation != before:
+                    if own is not None:
+                        names.append(before)
+                        digests.append(own.hexdigest())
+                    own, before = hashlib.sha256(line.encode()), conversation
+                else:
+                    own.update(b"\n" + line.encode())
+            yield rows()
+            names, digests = [], []
+        if own is not None:
+            names, digests = [before], [own.hexdigest()]
+            yield rows()
+
+    kind = turns.schema["conversation"].dataType.simpleString()
+    return ordered.mapInArrow(run, f"conversation {kind}, repaired_sha256 string")
