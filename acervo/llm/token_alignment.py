@@ -20,7 +20,7 @@ from acervo.llm.common import saved
 from acervo.llm.word_ids import WordIds, byte_level, piece_level
 
 #: Characters aligned at once, and characters whose links share one list of id pairs.
-SLICE, CHUNK = 1 << 20, 1 << 23
+SLICE, CHUNK = 1 << 18, 1 << 21
 #: A longer document takes several places in the state vector, one for so many tokens.
 LANE = 256
 
@@ -158,17 +158,18 @@ def _chunks(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
             return pa.RecordBatch.from_arrays(arrays, names=["chunk", "ids", "docs", "a", "b", "n", "links"])
 
         for batch in batches:
-            texts, at = [text or "" for text in batch.column(1).to_pylist()], 0
-            while at < len(texts):
-                low, chars = at, 0
-                while at < len(texts) and chars < SLICE:
-                    chars += len(texts[at])
-                    at += 1
-                own, own_pairs = align(texts[low:at])
-                ids.append(batch.column(0).slice(low, at - low))
+            low, texts, chars = 0, [], 0
+            for value in batch.column(1):
+                texts.append(value.as_py() or "")
+                chars += len(texts[-1])
+                if chars < SLICE and low + len(texts) < len(batch):
+                    continue
+                own, own_pairs = align(texts)
+                ids.append(batch.column(0).slice(low, len(texts)))
                 docs += own
                 pairs.append(own_pairs)
                 size += chars
+                low, texts, chars = low + len(texts), [], 0
                 if size >= CHUNK:
                     yield row()
                     ids, docs, pairs, size, chunk = [], [], [], 0, chunk + 1

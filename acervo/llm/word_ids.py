@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 
 #: Different words, and ids of them, that a worker process remembers before it starts afresh.
-MEMORY, MEMORY_IDS = 500_000, 8_000_000
+MEMORY, MEMORY_IDS = 250_000, 4_000_000
 #: New words that are tokenized together.
 BLOCK = 200
 
