@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from acervo.llm.common import saved
+
 #: Bytes of a row group and of a page before compression.
 ROW_GROUP, PAGE = 32 << 20, 256 << 10
-#: Characters that the tokenizer gets at once.
-TEXT_SLICE = 1 << 20
+#: Characters that the tokenizer gets at once; what it returns takes about a hundred times their memory.
+TEXT_SLICE = 1 << 17
 
 WRITER = {
     "parquet.block.size": ROW_GROUP,
@@ -32,6 +35,15 @@ WRITER = {
 }
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(file: str):
+    """The tokenizer of a worker process, kept for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(file)
+
+
 def _encoded(tokenizer, texts: pa.Array, end_id: int) -> pa.ListArray:
     """Ids of every text with the end id appended."""
     ids, lengths, batch, chars = [], [], [], 0
@@ -73,14 +85,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
     def encode(batches):
         from pyspark import TaskContext
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.value)
+        tokenizer = _tokenizer(vocabulary.value)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, len(batch), 100):
+                rows = batch.slice(at, 100)
                 tokens = _encoded(tokenizer, rows.column(1), end_id)
                 n = pc.list_value_length(tokens).cast(pa.int64())
                 first = np.cumsum(n.to_numpy()) - n.to_numpy() + before
@@ -99,6 +108,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
+    # Written first, so that Spark knows how small it is and doesn't shuffle the tokens.
+    starts = saved(starts, "starts")
     return rows.join(starts, "part").withColumn("start", F.col("part_start") + F.col("first_token")).drop("part_start")
 
 
