@@ -15,9 +15,12 @@ from acervo.functions.text import year_text
 from acervo.operators import acquisition as aq
 from acervo.operators import analytics as an
 from acervo.operators import cascade as ca
+from acervo.operators import citations as ci
 from acervo.operators import corpus as co
 from acervo.operators import listing as li
 from acervo.operators import metadata as md
+from acervo.operators import recovery as rc
+from acervo.operators import search as se
 from acervo.operators import triage as tr
 from acervo.operators.common import materialize
 from acervo.session import new_run_dir
@@ -435,6 +438,32 @@ def collection_summary(spark, tables_dir):
     return out.select("colecao", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols])
 
 
+# ----------------------------------------------------- acts and their texts
+def missing_act_numbers(spark, tables_dir):
+    """Gaps in the numbering of each year's resolutions: acts that no crawl ever listed."""
+    return ci.missing_numbers(_t(spark, tables_dir, "resolution_meta"))
+
+
+def misnamed_file_recovery(spark, tables_dir, limit: float = 0.1):
+    """For extracted texts whose file name matches no act: the act with the nearest name."""
+    plan, txt = plan_rows(spark, tables_dir), texts(spark, tables_dir)
+    lost = co.unmatched_texts(txt, plan).filter(~F.col("tem_erro"))
+    open_rows = co.attach_marks(plan, txt).filter("caminho_completo is null").select("row_id")
+    return rc.misnamed_files(lost, plan.join(open_rows, "row_id", "left_semi"), limit)
+
+
+def ranked_corpus_search(spark, tables_dir, phrase: str = "financiamento da saúde mental", k: int = 20):
+    """The acts most relevant to a phrase, from an index of the whole corpus that this run writes.
+
+    Keep the folder and call :func:`acervo.operators.search.search` to ask it again.
+    """
+    plan, txt = plan_rows(spark, tables_dir), texts(spark, tables_dir)
+    rows = plan.select("row_id", "titulo", "descricao", "tags").join(co.attach_marks(plan, txt).select("row_id", "caminho_completo"), "row_id")
+    index = f"{new_run_dir(spark, 'ranked_corpus_search')}/index"
+    se.write_index(rows, txt.filter(~F.col("tem_erro")), index)
+    return se.search(spark, index, phrase, k)
+
+
 # ------------------------------------------------------------ streaming jobs
 def _stream_result(table, empty: DataFrame) -> DataFrame:
     df = table.all() if hasattr(table, "all") else table.latest()
