@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +30,33 @@ _INLINE = set(
 #: What an opening tag ends without a closing one, up to the elements that contain it.
 _CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
 #: Words of class, id and role that speak for the article or for surroundings.
-_GOOD = re.compile(r"article|content|entry|post(?!er)|story|main|body|text", re.I)
-_BAD = re.compile(
-    r"(?<![a-z])ads?(?![a-z])|advert|sponsor|promo|banner|cookie|consent|notice|alert|popup|modal|comment|disqus|repl(?:y|ies)|"
-    r"(?<![a-z])nav|menu|breadcrumb|header|masthead|footer|sidebar|complementary|widget|related|recommend|share|social|subscribe|newsletter|login|signup|search|form",
-    re.I,
+_GOOD = frozenset("article articles content contents entry post story main body text prose".split())
+_BAD = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent notice alert popup modal comment comments disqus reply replies "
+    "nav navbar navigation menu menus breadcrumb breadcrumbs header masthead footer sidebar complementary widget widgets related recommended recommendations "
+    "share sharing social subscribe newsletter login signup search form forms".split()
 )
+#: Words that make a name say how the page is set up, as in "no-sidebar" and "comments-open".
+_SETTING = frozenset("no not without has with open closed enabled disabled on off left right page layout".split())
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LEGAL = re.compile(r"\s*(?:©|\(c\)\s|copyright\b|all rights reserved)", re.I)
 _TAGS = ("nav", "header", "footer", "aside", "article", "main", "form", "section", "p", "h1", "li", "td", "button", "head", "fieldset", "dialog")
-_N_FEATURES = len(_TAGS) + 5
+#: Elements whose text is no prose of the page.
+_ASIDE = frozenset("nav footer aside form dialog button fieldset".split())
+_N_FEATURES = len(_TAGS) + 10
 _SPACE = re.compile(r"\s+")
 
 
+def _named(attributes: str) -> tuple[bool, bool]:
+    """Whether the names of an element speak for the article or for surroundings, read word by word."""
+    good = bad = False
+    for name in attributes.replace('"', " ").replace("'", " ").split():
+        words = {word.lower() for word in _WORDS.findall(name)}
+        if not words & _SETTING:
+            good, bad = good or bool(words & _GOOD), bad or bool(words & _BAD)
+    return good and not bad, bad
+
+
 class Page:
     """The block tree of a page: parents come before their children."""
 
@@ -50,7 +67,8 @@ class Page:
         self._read(source)
 
     def _read(self, source: str) -> None:
-        stack, text, at, links = [0], [], 0, 0
+        stack, text, at = [0], [], 0
+        opened = Counter()  # so that a stray closing tag costs no search
 
         def flush() -> None:
             joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
@@ -59,7 +77,7 @@ class Page:
                 self.blocks.append((stack[-1], joined))
 
         def close(depth: int) -> None:
-            flush()
+            opened.subtract(self.tag[element] for element in stack[depth:])
             del stack[depth:]
 
         while (found := _TOKEN.search(source, at)) is not None:
@@ -69,7 +87,6 @@ class Page:
                 continue
             tag = found[2].lower()
             if tag in _INLINE:
-                links += (tag == "a") * (-1 if found[1] else 1)
                 if tag == "a" and not found[1]:
                     self.linked[stack[-1]] += 1
                 continue
@@ -77,12 +94,9 @@ class Page:
                 text.append(" ")
                 continue
             if found[1]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if self.tag[stack[depth]] == tag:
-                        close(depth)
-                        break
-                else:
-                    flush()
+                flush()
+                if opened[tag] > 0:
+                    close(next(depth for depth in range(len(stack) - 1, 0, -1) if self.tag[stack[depth]] == tag))
                 continue
             flush()
             if tag == "svg" and found[0].endswith("/>"):  # closed already
@@ -94,33 +108,64 @@ class Page:
             if tag in _VOID:
                 continue
             if self.tag[stack[-1]] == "p":  # a block ends an open paragraph
-                stack.pop()
+                close(len(stack) - 1)
             ends, within = (x.split() for x in _CLOSES.get(tag, ("", "")))
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[end] > 0 for end in ends) else ():
                 if self.tag[stack[depth]] in within:
                     break
                 if self.tag[stack[depth]] in ends:
-                    del stack[depth:]
+                    close(depth)
             self.parent.append(stack[-1])
             self.tag.append(tag)
             self.attributes.append(" ".join(_ATTRIBUTE.findall(found[3])) if found[3] else "")
             self.linked.append(0)
             stack.append(len(self.tag) - 1)
+            opened[tag] += 1
         rest = source[at:]
         text.append(rest if "<" not in rest or not re.match(r"[^<]*<[a-zA-Z/!]", rest) else rest[: rest.index("<")])
         flush()
 
     def features(self) -> np.ndarray:
         out = np.zeros((len(self.tag), _N_FEATURES))
-        size = np.zeros(len(self.tag))
+        size, prose, legal = np.zeros(len(self.tag)), np.zeros(len(self.tag)), np.zeros(len(self.tag), bool)
         for element, text in self.blocks:
             size[element] += len(text)
+            prose[element] += len(text) if len(text) > 80 * (1 + self.linked[element]) else 0
+            legal[element] |= _LEGAL.match(text) is not None
+        below, linked, sentences = size.copy(), np.array(self.linked, float), prose.copy()
+        frame = [tag in ("h1", "article", "main", "nav") for tag in self.tag]
+        aside = [False] * len(self.tag)
+        for i in range(len(self.tag) - 1, 0, -1):  # children come after their parents
+            parent = self.parent[i]
+            # A form may also wrap the whole page.
+            aside[i] = self.tag[i] in _ASIDE and not (self.tag[i] == "form" and frame[i])
+            frame[parent] |= frame[i]
+            below[parent] += below[i]
+            linked[parent] += linked[i]
+            if aside[i]:
+                sentences[i] = 0
+            sentences[parent] += sentences[i]
         for i, (tag, names) in enumerate(zip(self.tag, self.attributes)):
-            if tag in _TAGS:
+            if tag in _TAGS and (tag != "form" or aside[i]):
                 out[i, _TAGS.index(tag)] = 1
-            if names:
-                bad = _BAD.search(names) is not None
-                out[i, -5:-3] = (not bad and _GOOD.search(names) is not None), bad
+            if names and tag != "body":
+                out[i, -9:-7] = _named(names)
+            if aside[i]:
+                out[i, -9:-7] = 0, 1
+        # A menu, and the part of the page that holds most of its prose.
+        out[:, -6] = (linked > 2) & (below < 40 * linked)
+        out[:, -5] = (sentences > 200) & (sentences > 0.6 * sentences[0])
+        out[:, -4] = out[:, -5] * out[:, -8]
+        # The innermost of these parts; what lies outside it is rarely article.
+        inner = int(np.flatnonzero(out[:, -5])[-1]) if out[:, -5].any() else 0
+        while self.tag[inner] in ("p", "li", "pre", "td", "tr", "blockquote") and inner:
+            inner = self.parent[inner]
+        outside, within = [inner != 0], [False]
+        for i in range(1, len(self.tag)):
+            outside.append(outside[self.parent[i]] and i != inner)
+            within.append(within[self.parent[i]] or self.tag[i] in ("article", "main") or i == inner)
+        out[:, -10] = outside
+        out[:, -7] = legal & ~np.array(within)  # an article may speak of rights itself
         out[:, -3] = size > 80
         out[:, -2] = (np.array(self.linked) > 0) & (size < 40 * np.array(self.linked))
         out[:, -1] = 1
@@ -165,10 +210,11 @@ def _log_add(a: float, b: float) -> float:
 def _labelled(layout: str, words: random.Random) -> tuple[str, list[bool]]:
     """A page of a layout and, block by block, whether it is main text."""
     some = lambda n: " ".join("".join(words.choices("aeinorst", k=words.randint(2, 8))) for _ in range(n))
+    longest = words.choice((8, 40))  # some pages have no prose to speak of
     lines, truth = [], []
     for line in layout.split("\n"):
         main, line = line.startswith("*"), line.removeprefix("*")
-        line = re.sub(r"(?<![\w</'-])W(?![\w'])", lambda _: some(words.randint(6, 40)) + ".", line)
+        line = re.sub(r"(?<![\w</'-])W(?![\w'])", lambda _: some(words.randint(6, longest)) + ".", line)
         line = re.sub(r"(?<![\w</'-])w(?![\w'])", lambda _: some(words.randint(1, 5)), line)
         truth += [main] * len(Page(line).blocks)
         lines.append(line)
@@ -206,7 +252,7 @@ def train(pages: list[tuple[str, list[bool]]], steps: int = 300, rate: float = 0
     return weights, pair
 
 
-def default_model(variants: int = 6) -> tuple[np.ndarray, np.ndarray]:
+def default_model(variants: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """The model trained on the labelled layouts, each filled with different words."""
     words = random.Random(5)
     return train([_labelled(layout, words) for layout in LAYOUTS for _ in range(variants)])

@@ -60,6 +60,30 @@ def test_main_text_on_layouts_with_unseen_words():
     assert main_text.main_text("", model) == ""
 
 
+# Made-up articles within page frames that the model was not trained on.
+ARTICLE = "<h1>Of tides</h1>" + "".join(f"<p>{'The water rises and falls twice a day, and the harbour wakes with it. ' * 3}</p>" for _ in range(3))
+FRAMES = [
+    "<body>{}</body>", "<body class='no-sidebar'>{}</body>", "<article class='post comments-open'>{}</article>", "<div class='information'>{}</div>",
+    "<div id=platform>{}</div>", "<form id=page><nav><a href=/1>Home</a></nav><div>{}</div></form>", "<div class='research'><div class='row'>{}</div></div>", "<body class='login form menu'><div><div>{}</div></div></body>",
+    "<center><table><tr><td><a href=/1>Home</a></td><td><a href=/2>News</a></td><td><a href=/3>Shop</a></td></tr></table></center><div>{}</div><div>\u00a9 2020 Harbour</div>",
+    "<ul><li><a href=/1>Home</a></li><li><a href=/2>News</a></li><li><a href=/3>Shop</a></li></ul><div class='layout-with-sidebar'><div class=col>{}</div><div class='sidebar'><p>Latest offers of the week for all readers</p></div></div>",
+]
+
+
+def test_main_text_on_layouts_not_trained_on():
+    model = main_text.default_model()
+    want = main_text.Page(ARTICLE).blocks
+    for frame in FRAMES:
+        assert main_text.main_text(frame.format(ARTICLE), model) == "\n\n".join(text for _, text in want), frame
+    listed = "<article>" + ARTICLE + "<ul><li><a href='/chart'>A chart of tides</a></li><li>A boat</li></ul></article>"
+    assert main_text.main_text(listed, model).endswith("A chart of tides\n\nA boat")
+
+
+def test_stray_closing_tags_cost_no_search():
+    page = main_text.Page("<div>" * 30_000 + "text" + "</section></td>" * 30_000)
+    assert [text for _, text in page.blocks] == ["text"]
+
+
 def test_text_after_a_self_closed_icon_is_read():
     page = main_text.Page('<p>one <svg class="i"/> two</p><svg><text>icon</text></svg><p>three</p><svg />four')
     assert " ".join(" ".join(text for _, text in page.blocks).split()) == "one two three four"
