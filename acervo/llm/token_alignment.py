@@ -175,6 +175,7 @@ def _chunks(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
                     ids, docs, pairs, size, chunk = [], [], [], 0, chunk + 1
         if docs:
             yield row()
+        align.ids.forget()  # what follows needs the memory
 
     return docs.mapInArrow(run, schema)
 

@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 
 #: Different words, and ids of them, that a worker process remembers before it starts afresh.
-MEMORY, MEMORY_IDS = 250_000, 4_000_000
+MEMORY, MEMORY_IDS = 120_000, 2_000_000
 #: New words that are tokenized together.
 BLOCK = 200
 
@@ -95,16 +95,16 @@ class WordIds:
 
     def __init__(self, *encoders: Encoder):
         self.encoders = encoders
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.ids = [_Ids() for _ in self.encoders]
 
     def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """By encoder, the ids of all ``texts`` (each behind a space) end to end and the bounds of each text; an empty text has none."""
         if len(self.places) > MEMORY or any(len(ids.flat) > MEMORY_IDS for ids in self.ids):
-            self._forget()
+            self.forget()
         words = [_split(text) for text in texts]
         new = list(set(chain.from_iterable(words)).difference(self.places))
         if new:
