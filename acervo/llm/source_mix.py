@@ -136,11 +136,14 @@ def mixed(
     """The mixed corpus of :func:`mix_plan`, with the columns of ``docs``.
 
     A document appears once per time it is taken; the one at which a source's
-    budget ends is shortened to the words that fill it.
+    budget ends is shortened to the words that fill it.  Other columns may have any names.
     """
-    decided = _decided(docs, id_col, text, source, weights, max_epochs, seed)
+    own = list(dict.fromkeys((id_col, text, source)))
+    rest = [c for c in docs.columns if c not in own]
+    packed = docs.select(*own, F.struct(*(F.col(f"`{c}`") for c in rest)).alias("_rest")) if rest else docs
+    decided = _decided(packed, id_col, text, source, weights, max_epochs, seed)
     times = F.col("epochs") + F.when(F.col("_extra") > 0, 1).otherwise(0)
     copies = decided.filter(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), times)))
     short = (F.col("_copy") > F.col("epochs")) & (F.col("_extra") < F.col("_size"))
     out = F.when(short, first_words(F.col(text), F.col("_extra"))).otherwise(F.col(text))
-    return copies.withColumn(text, out).select(*docs.columns)
+    return copies.withColumn(text, out).select(*(F.col(c) if c in own else F.col(f"_rest.`{c}`").alias(c) for c in docs.columns))

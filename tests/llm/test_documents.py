@@ -111,3 +111,11 @@ def test_mix_meets_budgets_exactly(spark):
     assert plan.filter("taken > 3 * size").count() == 0
     taken = source_mix.mixed(docs).select(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0]
     assert taken == sum(r.taken for r in rows)
+
+
+def test_mix_keeps_columns_of_any_name_and_empty_tables(spark):
+    rows = [(i, "w " * 9, "ab"[i % 2], i, "x", None) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target long, epochs string, `source_size` int")
+    got = source_mix.mixed(docs)
+    assert got.schema == docs.schema and all(r.target == r.doc_id and r.epochs == "x" for r in got.collect()) and got.count() > 0
+    assert source_mix.mixed(docs.limit(0)).count() == 0
