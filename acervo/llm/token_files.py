@@ -8,6 +8,7 @@ reader fetch a few documents, or the offsets alone, without the other tokens.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from functools import lru_cache
@@ -19,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acervo.llm.common import saved
+from acervo.llm.word_ids import Encoder, WordIds
 
 #: Bytes of a row group and of a page before compression.
 ROW_GROUP, PAGE = 32 << 20, 256 << 10
+#: Different words whose ids a worker process remembers.
+MEMORY = 500_000
 #: Characters that the tokenizer gets at once; what it returns takes about a hundred times their memory.
 TEXT_SLICE = 1 << 17
 
@@ -36,24 +40,39 @@ WRITER = {
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(file: str):
-    """The tokenizer of a worker process, kept for its next tasks."""
+def _tokenizer(file: str) -> tuple[object, WordIds]:
+    """The tokenizer of a worker process and its memory of words, kept for the next tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(file)
+    kind = json.loads(file)
+    if (kind.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or kind["pre_tokenizer"]["add_prefix_space"] or kind.get("normalizer"):
+        raise ValueError("the file must hold a byte-level tokenizer without a normalizer")
+    own = Tokenizer.from_str(file)
+    starts = {i for token, i in own.get_vocab().items() if token.startswith("\u0120")}
+    names = [b" " if i in starts else b"" for i in range(own.get_vocab_size())]
+    return own, WordIds(Encoder(lambda text: own.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids, names), memory=MEMORY)
 
 
-def _encoded(tokenizer, texts: pa.Array, end_id: int) -> pa.ListArray:
+def _halves(text: str) -> tuple[str, str]:
+    """The first word, and the rest behind its space; all in the first part if that space belongs to a longer token."""
+    first, space, rest = text.partition(" ")
+    whole = space and (not first or not rest or first[-1].isspace() or rest[0].isspace())
+    return (text, "") if whole else (first, rest)
+
+
+def _encoded(tokenizer: tuple[object, WordIds], texts: pa.Array, end_id: int) -> pa.ListArray:
     """Ids of every text with the end id appended."""
-    ids, lengths, batch, chars = [], [], [], 0
+    own, words = tokenizer
+    ids, lengths, batch, chars = [np.zeros(0, np.int32)], [], [], 0
+    end = np.array([end_id], np.int32)
 
     def flush():
-        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-            own = encoding.ids
-            lengths.append(len(own) + 1)
-            ids.append(np.array(own, np.int32))
-            ids.append(np.array([end_id], np.int32))
+        firsts, rests = zip(*map(_halves, batch))
+        ((flat, bounds),) = words(rests)
+        for first, low, high in zip(own.encode_batch_fast(list(firsts), add_special_tokens=False), bounds[:-1], bounds[1:]):
+            ids.extend((np.array(first.ids, np.int32), flat[low:high], end))
+            lengths.append(sum(map(len, ids[-3:])))
         batch.clear()
 
     for text in texts:
@@ -62,13 +81,14 @@ def _encoded(tokenizer, texts: pa.Array, end_id: int) -> pa.ListArray:
         if chars >= TEXT_SLICE:
             flush()
             chars = 0
-    flush()
+    if batch:
+        flush()
     offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text: str = "text", end_id: int = 0) -> None:
-    """Tokenize every whole text and write the ids to the new folder ``path``.
+    """Tokenize every whole text with a byte-level tokenizer and write the ids to the new folder ``path``.
 
     A null text is empty: it has the end id alone.  Rows with a null id come
     first; repeated rows are written as often as they occur.  The files have the

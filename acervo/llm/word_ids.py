@@ -14,8 +14,8 @@ from itertools import chain
 
 import numpy as np
 
-#: Different words, and ids of them, that a worker process remembers before it starts afresh.
-MEMORY, MEMORY_IDS = 120_000, 2_000_000
+#: Different words that a worker process remembers before it starts afresh, and room for ids per word.
+MEMORY, IDS_PER_WORD = 120_000, 16
 #: New words that are tokenized together.
 BLOCK = 200
 
@@ -93,8 +93,8 @@ def _split(text: str) -> list[str]:
 class WordIds:
     """One or more tokenizers behind a common memory of words."""
 
-    def __init__(self, *encoders: Encoder):
-        self.encoders = encoders
+    def __init__(self, *encoders: Encoder, memory: int = MEMORY):
+        self.encoders, self.memory = encoders, memory
         self.forget()
 
     def forget(self) -> None:
@@ -103,7 +103,7 @@ class WordIds:
 
     def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """By encoder, the ids of all ``texts`` (each behind a space) end to end and the bounds of each text; an empty text has none."""
-        if len(self.places) > MEMORY or any(len(ids.flat) > MEMORY_IDS for ids in self.ids):
+        if len(self.places) > self.memory or any(len(ids.flat) > IDS_PER_WORD * self.memory for ids in self.ids):
             self.forget()
         words = [_split(text) for text in texts]
         new = list(set(chain.from_iterable(words)).difference(self.places))
