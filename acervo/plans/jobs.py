@@ -27,6 +27,7 @@ from acervo.session import new_run_dir
 from acervo.sources import catalog as cat
 from acervo.sources.export import read_metadata_csv, write_metadata_csv
 from acervo.sources.tables import read_table
+from acervo.streaming import jobs as st
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -465,69 +466,40 @@ def ranked_corpus_search(spark, tables_dir, phrase: str = "financiamento da saú
 
 
 # ------------------------------------------------------------ streaming jobs
-def _stream_result(table, empty: DataFrame) -> DataFrame:
-    df = table.all() if hasattr(table, "all") else table.latest()
-    return empty if df is None else df
-
-
-def _empty(spark, name):
-    from acervo.sources.tables import SCHEMAS
-
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
 def listing_stream_ingest(spark, tables_dir):
-    """listing_crawl_ingest, maintained by a stream over landed listing pages."""
-    from acervo.streaming import jobs as st
-
-    run = new_run_dir(spark, "listing_stream_ingest")
-    _, table = st.listing_ingest_stream(spark, tables_dir, f"{run}/state", f"{run}/checkpoint")
-    empty = li.records(li.kept_pages(li.parse_pages(li.latest_pages(_empty(spark, "listing_html"))),
-                                     li.year_stops(li.parse_pages(li.latest_pages(_empty(spark, "listing_html"))))))
-    return _stream_result(table, empty).select(*li.RECORD_COLUMNS)
+    """listing_crawl_ingest, from pages parsed as they land."""
+    state = new_run_dir(spark, "listing_stream_ingest")
+    st.listing_stream(spark, tables_dir, state)
+    return st.listing_records(spark, state).select(*li.RECORD_COLUMNS)
 
 
 def download_ledger_stream(spark, tables_dir):
-    """download_ledger, maintained by a stream over downloader responses."""
-    from acervo.streaming import jobs as st
-
-    run = new_run_dir(spark, "download_ledger_stream")
-    _, table = st.ledger_stream(spark, tables_dir, f"{run}/state", f"{run}/checkpoint")
-    empty = aq.ledger_rows(plan_rows(spark, tables_dir), _empty(spark, "fetch_responses"))
-    return _stream_result(table, empty).select(*aq.LEDGER_COLUMNS)
+    """download_ledger, from the newest response per URL kept by a stream."""
+    state = new_run_dir(spark, "download_ledger_stream")
+    st.response_stream(spark, tables_dir, state)
+    return st.ledger(spark, plan_rows(spark, tables_dir), state).select(*aq.LEDGER_COLUMNS)
 
 
 def incremental_text_extraction(spark, tables_dir):
     """text_extraction, run only for payloads not processed before, as files land."""
-    from acervo.streaming import jobs as st
-
-    run = new_run_dir(spark, "incremental_text_extraction")
-    _, table = st.incremental_texts(spark, tables_dir, f"{run}/state", f"{run}/checkpoint")
-    empty = ca.extract_texts(tr.triage(_empty(spark, "pdf_files")), strategies(spark, tables_dir)).select(*ca.TEXT_COLUMNS)
-    return _stream_result(table, empty).select(*ca.TEXT_COLUMNS)
+    state = new_run_dir(spark, "incremental_text_extraction")
+    st.text_stream(spark, tables_dir, state)
+    return st.texts(spark, state)
 
 
 def text_upsert_stream(spark, tables_dir):
-    """One text per chave (largest path wins) merged batch by batch."""
-    from acervo.streaming import jobs as st
-
-    run = new_run_dir(spark, "text_upsert_stream")
-    _, table = st.text_upsert(spark, tables_dir, f"{run}/state", f"{run}/checkpoint")
-    empty = co.last_write_wins(
-        ca.extract_texts(tr.triage(_empty(spark, "pdf_files")), strategies(spark, tables_dir)).select(*ca.TEXT_COLUMNS)
-    )
-    return _stream_result(table, empty).select("chave", "path", "texto", "tamanho_texto", "tem_erro", "metodo_extracao")
+    """One text per chave (largest path wins), kept up batch by batch."""
+    state = new_run_dir(spark, "text_upsert_stream")
+    st.keyed_text_stream(spark, tables_dir, state)
+    return st.keyed_texts(spark, state).select("chave", "path", "texto", "tamanho_texto", "tem_erro", "metodo_extracao")
 
 
 def corpus_stream_refresh(spark, tables_dir):
-    """The corpus kept current while metadata snapshots and payloads land as streams."""
-    from acervo.streaming import jobs as st
-
-    run = new_run_dir(spark, "corpus_stream_refresh")
-    _, table = st.corpus_refresh(spark, tables_dir, f"{run}/state", f"{run}/checkpoint")
-    empty = co.attach_texts(aq.plan_rows(md.current_metadata(_empty(spark, "resolution_meta")), None),
-                            ca.extract_texts(tr.triage(_empty(spark, "pdf_files")), strategies(spark, tables_dir)).select(*ca.TEXT_COLUMNS))
-    return _stream_result(table, empty).select(
+    """The corpus written anew from the metadata snapshots and payloads that two streams took in."""
+    state = new_run_dir(spark, "corpus_stream_refresh")
+    st.metadata_stream(spark, tables_dir, state)
+    st.keyed_text_stream(spark, tables_dir, state)
+    return write_corpus(st.corpus(spark, state), f"{new_run_dir(spark, 'corpus')}/corpus").select(
         "row_id", "colecao", "ano", "titulo", "chave", "caminho_completo", "texto", "tem_erro", "metodo_extracao"
     )
 

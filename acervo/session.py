@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     # Listing pages and payloads are large rows; small Arrow batches keep
     # Python worker memory flat.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # What a stream remembers of each key lies on disk, not in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

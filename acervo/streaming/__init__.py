@@ -1,9 +1,7 @@
 """Incremental jobs on Structured Streaming.
 
-Each job reads a landed table as a file stream and, in ``foreachBatch``,
-merges the micro-batch into a keyed state table and rewrites its result.
-Tables are immutable version folders made visible by a commit marker named
-after the batch id, so a batch replayed after a crash (committed to the sink
-but not yet to the stream checkpoint) is recognised and skipped, and readers
-never see a half-written version.
+Each job reads a landed table as a file stream and appends what it makes of new
+rows to a Parquet table through Spark's file sink.  What a key held before is
+remembered in the state store.  Checkpoint and sink log together give every
+row once, also after a stop.
 """

@@ -1,16 +1,21 @@
 """Streaming versions of listing ingest, ledger, text extraction, text upsert and corpus.
 
-Every function takes a session, the folder of landed tables, and the
-folders for its checkpoint and tables; ``run_*`` wrappers drive a stream
-over everything available (``trigger(availableNow=True)``) and return the
-current result.  Stopping and restarting with the same folders resumes
-from the checkpoint.
+A ``*_stream`` function starts a query that appends to tables below
+``state_dir``; by default it processes everything available and ends.  The
+function beside it reads the current result from those tables, at any time.
+Starting again with the same ``state_dir`` resumes where the last run ended.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from acervo.operators import acquisition as aq
 from acervo.operators import cascade as ca
@@ -18,245 +23,143 @@ from acervo.operators import corpus as co
 from acervo.operators import listing as li
 from acervo.operators import metadata as md
 from acervo.operators import triage as tr
-from acervo.functions.text import year_folder
 from acervo.operators.common import latest_by, materialize
+from acervo.session import path_exists
 from acervo.sources.tables import SCHEMAS, read_stream, read_table
-from acervo.streaming.versioned import AppendTable, PartitionedTable, VersionedTable
 
 
-def _drive(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _append(rows: DataFrame, state_dir: str, name: str, available_now: bool) -> StreamingQuery:
+    """Append a stream to table ``name``; its checkpoint lies beside it."""
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    writer = writer.option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    query = writer.start(f"{state_dir}/{name}")
     if available_now:
         query.awaitTermination()
     return query
 
 
-# ------------------------------------------------------------- listing pages
-def listing_ingest_stream(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep listing records current as listing pages land.
-
-    State: the latest parsed fetch per page.  Each batch parses only its own
-    pages, merges them into the state by (fetched_at, fetch_id), and
-    rebuilds the records of the years it touched from the state, so a later
-    fetch or a newly landed earlier empty page revises records emitted
-    before.  The stop rule works per collection and year, so both tables are
-    partitioned by (colecao, ano) and a batch rewrites only its years.
-    """
-    no_pages = li.parse_pages(li.latest_pages(spark.createDataFrame([], SCHEMAS["listing_html"])))
-    pages_state = PartitionedTable(spark, f"{state_dir}/pages", ["colecao", "ano"], no_pages.schema)
-    records_table = PartitionedTable(spark, f"{state_dir}/records", ["colecao", "ano"],
-                                     li.records(li.kept_pages(no_pages, li.year_stops(no_pages))).schema)
-
-    def handle(batch: DataFrame, batch_id: int):
-        if records_table.committed(batch_id):
-            return
-        # Parsed once; only the (colecao, ano) partitions of this batch are rewritten,
-        # in the page state and in the records (which may become empty for a year).
-        parsed = materialize(li.parse_pages(li.latest_pages(batch)))
-        touched = materialize(parsed.select("colecao", "ano").distinct())
-        if not pages_state.committed(batch_id):
-            prev = pages_state.touched(touched)
-            merged = parsed if prev is None else prev.unionByName(parsed)
-            state = latest_by(merged, li.PAGE_KEY, ["fetched_at", "fetch_id"],
-                              [c for c in parsed.columns if c not in li.PAGE_KEY])
-            pages_state.replace(batch_id, materialize(state))
-        current = pages_state.touched(touched)
-        records = li.records(li.kept_pages(current, li.year_stops(current)))
-        records_table.replace(batch_id, materialize(records), partitions=touched)
-
-    stream = read_stream(spark, tables_dir, "listing_html", max_files_per_trigger)
-    return _drive(stream, handle, checkpoint, available_now), records_table
+def _appended(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Rows of table ``name`` so far; only files that the sink's log names are read."""
+    path = f"{state_dir}/{name}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-# ------------------------------------------------------------------ ledger
-_RESPONSE_COLS = ["response_id", "requested_at", "http_status", "erro", "content_length", "content_type",
-                  "content_disposition"]
-# Partition of the ledger and the corpus: collection and year folder of the planned file.
-_FOLDER_PARTS = ["colecao", "ano_dir"]
-
-
-def ledger_stream(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep the download ledger current as downloader responses arrive.
-
-    The plan is computed once from the static metadata and files and
-    persisted.  The newest response per URL and the ledger are both kept
-    per (colecao, year folder): first success wins per target, and a target
-    lies in one year folder, so a partition's ledger depends only on its
-    own plan rows and the responses to their URLs.  A batch rewrites only
-    the partitions whose URLs it answered; the first batch writes every
-    partition, so every plan row is in the ledger from the start.
+def replacing_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Rows of a stream that are newer, by ``order``, than all that their ``key`` held before.
+
+    Only the ``order`` values (strings or integers, without nulls) of each key stay in the
+    state store.  Of several new rows of a key in one batch the newest is kept, so the
+    newest row ever returned for a key is its current one, whatever the order of arrival.
     """
-    plan_table = VersionedTable(spark, f"{state_dir}/plan")
-    if not plan_table.batches():
-        plan_table.commit(0, aq.plan_rows(md.current_metadata(read_table(spark, tables_dir, "resolution_meta")),
-                                          read_table(spark, tables_dir, "pdf_files")))
-    plan = plan_table.latest()
-    no_responses = spark.createDataFrame([], SCHEMAS["fetch_responses"])
-    state_schema = plan.select(*_FOLDER_PARTS, "download_url").join(
-        no_responses.select(F.col("requested_url").alias("download_url"), *_RESPONSE_COLS), "download_url"
-    ).select(*_FOLDER_PARTS, "download_url", *_RESPONSE_COLS).schema
-    latest_table = PartitionedTable(spark, f"{state_dir}/latest_responses", _FOLDER_PARTS, state_schema)
-    ledger_table = PartitionedTable(spark, f"{state_dir}/ledger", _FOLDER_PARTS,
-                                    aq.ledger_rows(plan, no_responses).schema)
-
-    def handle(batch: DataFrame, batch_id: int):
-        if ledger_table.committed(batch_id):
-            return
-        urls = plan.filter(F.col("download_url").isNotNull()).select(*_FOLDER_PARTS, "download_url").distinct()
-        tagged = materialize(
-            batch.select(F.col("requested_url").alias("download_url"), *_RESPONSE_COLS).join(urls, "download_url")
-        )
-        first = ledger_table.latest() is None
-        touched = materialize((plan if first else tagged).select(*_FOLDER_PARTS).distinct())
-        if not latest_table.committed(batch_id):
-            prev = latest_table.touched(touched)
-            rows = tagged if prev is None else prev.unionByName(tagged)
-            latest_table.replace(batch_id, materialize(
-                latest_by(rows, [*_FOLDER_PARTS, "download_url"], ["requested_at", "response_id"], _RESPONSE_COLS)
-            ))
-        # A URL shared by two year folders carries the same newest response in both.
-        newest = latest_by(latest_table.touched(touched).drop(*_FOLDER_PARTS), ["download_url"],
-                           ["requested_at", "response_id"], _RESPONSE_COLS)
-        ledger = aq.ledger_from_latest(
-            plan.join(touched, _FOLDER_PARTS, "left_semi"),
-            newest.withColumnRenamed("download_url", "requested_url").drop("requested_at"),
-        )
-        ledger_table.replace(batch_id, materialize(ledger))
-
-    stream = read_stream(spark, tables_dir, "fetch_responses", max_files_per_trigger)
-    return _drive(stream, handle, checkpoint, available_now), ledger_table
+    order = list(order)
 
+    def replace(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = tuple(state.get) if state.exists else None
+        newest = None
+        for batch in batches:
+            for i, rank in enumerate(batch[order].itertuples(index=False, name=None)):
+                if held is None or rank > held:
+                    held, newest = rank, batch.iloc[i : i + 1]
+        if newest is not None:
+            state.update(tuple(v if isinstance(v, str) else int(v) for v in held))
+            yield newest
+
+    kept = T.StructType([T.StructField(c, rows.schema[c].dataType) for c in order])
+    return rows.groupBy(key).applyInPandasWithState(replace, rows.schema, kept, "append", GroupStateTimeout.NoTimeout)
+
+
+# ------------------------------------------------------------- listing pages
+def listing_stream(spark: SparkSession, tables_dir: str, state_dir: str,
+                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Parse listing pages as they land, each fetch once."""
+    pages = read_stream(spark, tables_dir, "listing_html", max_files_per_trigger)
+    return _append(li.parse_pages(pages), state_dir, "pages", available_now)
 
-# -------------------------------------------------------------------- texts
-def _verdicts(payloads: DataFrame) -> DataFrame:
-    """Triage verdicts of a batch, saved: they hold no payload bytes, so these are read once and never move."""
-    return materialize(tr.triage(payloads))
 
+def listing_records(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Records of the pages parsed so far: a later fetch or an earlier empty page revises them."""
+    schema = li.parse_pages(spark.createDataFrame([], SCHEMAS["listing_html"])).schema
+    parsed = _appended(spark, state_dir, "pages", schema)
+    newest = materialize(latest_by(parsed, li.PAGE_KEY, ["fetched_at", "fetch_id"],
+                                   [c for c in parsed.columns if c not in li.PAGE_KEY]))
+    return li.records(li.kept_pages(newest, li.year_stops(newest)))
 
-def _batch_texts(spark, tables_dir: str, verdicts: DataFrame) -> DataFrame:
-    """Text records of a batch; only the outputs of its own paths are aggregated and joined."""
-    outputs = read_table(spark, tables_dir, "strategy_outputs").join(verdicts.select("path"), "path", "left_semi")
-    strategies = ca.recorded_strategies(outputs, read_table(spark, tables_dir, "strategy_order"))
-    return ca.extract_texts(verdicts, strategies).select(*ca.TEXT_COLUMNS)
+
+# ------------------------------------------------------------------ ledger
+def response_stream(spark: SparkSession, tables_dir: str, state_dir: str,
+                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the downloader's responses that replace the last known one of their URL."""
+    responses = read_stream(spark, tables_dir, "fetch_responses", max_files_per_trigger)
+    ranked = responses.withColumn("requested_micros", F.unix_micros("requested_at"))
+    newest = replacing_rows(ranked, "requested_url", ["requested_micros", "response_id"]).drop("requested_micros")
+    return _append(newest, state_dir, "responses", available_now)
 
 
-def incremental_texts(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Extract texts only for payloads not processed before; output is append-only."""
-    out = AppendTable(spark, f"{state_dir}/texts")
+def ledger(spark: SparkSession, plan: DataFrame, state_dir: str) -> DataFrame:
+    """The download ledger of ``plan`` by the responses seen so far."""
+    return aq.ledger_rows(plan, _appended(spark, state_dir, "responses", SCHEMAS["fetch_responses"]))
 
-    def handle(batch: DataFrame, batch_id: int):
-        if out.committed(batch_id):
-            return
-        new = _verdicts(batch)
-        done = out.all()
-        if done is not None:
-            new = materialize(new.join(done.select("path"), "path", "left_anti"))
-        out.commit(batch_id, _batch_texts(spark, tables_dir, new))
 
-    stream = read_stream(spark, tables_dir, "pdf_files", max_files_per_trigger)
-    return _drive(stream, handle, checkpoint, available_now), out
+# -------------------------------------------------------------------- texts
+def _landed_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text that the cascade picks for each path with recorded outputs, saved once for all batches."""
+    outputs = read_table(spark, tables_dir, "strategy_outputs")
+    recorded = ca.recorded_strategies(outputs, read_table(spark, tables_dir, "strategy_order"))
+    winners, _ = ca.run_cascade(outputs.select("path").distinct(), recorded)
+    return materialize(winners.filter(F.col("metodo").isNotNull()))
 
 
-def _keyed_texts(texts: DataFrame) -> DataFrame:
-    """One text per chave (largest path wins), with the collection taken from the key."""
-    return co.last_write_wins(texts).withColumn("colecao", F.substring_index("chave", "/", 1))
+def text_stream(spark: SparkSession, tables_dir: str, state_dir: str,
+                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Extract the text of each payload once; a path that lands again is not processed again."""
+    files = read_stream(spark, tables_dir, "pdf_files", max_files_per_trigger)
+    # The verdicts hold no payload bytes, so none are shuffled or remembered.
+    new = tr.triage(files).dropDuplicates(["path"])
+    records = ca.text_records(new, _landed_texts(spark, tables_dir)).select(*ca.TEXT_COLUMNS)
+    return _append(records, state_dir, "texts", available_now)
 
 
-def _text_key_table(spark: SparkSession, tables_dir: str, base: str) -> PartitionedTable:
-    """Texts by key, partitioned by (colecao, ano) as the key is: a batch of newly
-    landed files rewrites only the year folders it holds."""
-    schema = _keyed_texts(_batch_texts(spark, tables_dir, tr.triage(spark.createDataFrame([], SCHEMAS["pdf_files"])))).schema
-    return PartitionedTable(spark, base, ["colecao", "ano"], schema)
+def keyed_text_stream(spark: SparkSession, tables_dir: str, state_dir: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Extract the text of each payload that replaces the one its key held: the largest path wins."""
+    files = read_stream(spark, tables_dir, "pdf_files", max_files_per_trigger)
+    new = replacing_rows(tr.triage(files), "chave", ["path"])
+    records = ca.text_records(new, _landed_texts(spark, tables_dir)).select(*ca.TEXT_COLUMNS)
+    return _append(records, state_dir, "texts_by_key", available_now)
 
 
-def _upsert_texts(table: PartitionedTable, batch_id: int, fresh: DataFrame) -> None:
-    fresh = materialize(fresh)
-    prev = table.touched(fresh)
-    merged = fresh if prev is None else prev.unionByName(fresh)
-    state = latest_by(merged, ["chave"], ["path"], [c for c in fresh.columns if c != "chave"])
-    table.replace(batch_id, materialize(state))
+_TEXT_SCHEMA = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ca.TEXT_COLUMNS[:6]],
+    T.StructField("tamanho_texto", T.IntegerType()),
+    T.StructField("tem_erro", T.BooleanType()),
+    T.StructField("metodo_extracao", T.StringType()),
+])
 
 
-def text_upsert(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, available_now: bool = True):
-    """One text per chave across batches: the record with the largest path wins."""
-    table = _text_key_table(spark, tables_dir, f"{state_dir}/texts_by_key")
+def texts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One text record per payload processed so far."""
+    return _appended(spark, state_dir, "texts", _TEXT_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int):
-        if table.committed(batch_id):
-            return
-        _upsert_texts(table, batch_id, _keyed_texts(_batch_texts(spark, tables_dir, _verdicts(batch))))
 
-    stream = read_stream(spark, tables_dir, "pdf_files", max_files_per_trigger)
-    return _drive(stream, handle, checkpoint, available_now), table
+def keyed_texts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current text record of each key."""
+    return co.last_write_wins(_appended(spark, state_dir, "texts_by_key", _TEXT_SCHEMA))
 
 
 # ------------------------------------------------------------------- corpus
-def corpus_refresh(spark: SparkSession, tables_dir: str, state_dir: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep the corpus current while metadata snapshots and payloads land.
-
-    Both streams are carried in one query (a union of tagged envelopes), so
-    each micro-batch updates the current-metadata state, the text state and
-    the corpus together.  Corpus rows join on ``colecao/year folder/name``,
-    so a (colecao, year folder) partition of the corpus depends only on its
-    own plan rows and texts: new texts touch their year folders, new
-    metadata rows touch every year folder of their collection (old and new,
-    since a newer snapshot can move or drop acts).  Only touched partitions
-    are rewritten; a partition left without rows is emptied.  Current
-    metadata is kept per collection.
+def metadata_stream(spark: SparkSession, tables_dir: str, state_dir: str,
+                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Collect metadata rows as snapshots land, in any split."""
+    rows = read_stream(spark, tables_dir, "resolution_meta", max_files_per_trigger)
+    return _append(rows, state_dir, "metadata", available_now)
+
+
+def corpus(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The corpus of the metadata (``metadata_stream``) and texts (``keyed_text_stream``) landed so far.
+
+    A newer snapshot replaces its collection's rows, and a text that lands
+    after its metadata row fills that row.
     """
-    meta_schema = md.current_metadata(spark.createDataFrame([], SCHEMAS["resolution_meta"])).schema
-    meta_state = PartitionedTable(spark, f"{state_dir}/current_metadata", ["colecao"], meta_schema)
-    text_state = _text_key_table(spark, tables_dir, f"{state_dir}/texts_by_key")
-    no_plan = aq.plan_rows(md.current_metadata(spark.createDataFrame([], SCHEMAS["resolution_meta"])), None)
-    corpus_schema = _corpus_rows(no_plan, text_state.latest() or spark.createDataFrame([], text_state.schema)).schema
-    corpus_table = PartitionedTable(spark, f"{state_dir}/corpus", _FOLDER_PARTS, corpus_schema)
-    meta_cols = [f.name for f in SCHEMAS["resolution_meta"].fields]
-    pdf_cols = [f.name for f in SCHEMAS["pdf_files"].fields]
-
-    metas = read_stream(spark, tables_dir, "resolution_meta", max_files_per_trigger)
-    pdfs = read_stream(spark, tables_dir, "pdf_files", max_files_per_trigger)
-    null_meta = F.lit(None).cast(SCHEMAS["resolution_meta"])
-    null_pdf = F.lit(None).cast(SCHEMAS["pdf_files"])
-    envelope = metas.select(F.lit("meta").alias("kind"), F.struct(*meta_cols).alias("m"), null_pdf.alias("p")).unionByName(
-        pdfs.select(F.lit("pdf").alias("kind"), null_meta.alias("m"), F.struct(*pdf_cols).alias("p"))
-    )
-
-    def handle(batch: DataFrame, batch_id: int):
-        if corpus_table.committed(batch_id):
-            return
-        new_meta = materialize(batch.filter(F.col("kind") == "meta").select("m.*"))
-        verdicts = _verdicts(batch.filter(F.col("kind") == "pdf").select("p.*"))
-        collections = materialize(new_meta.select("colecao").distinct())
-        if not meta_state.committed(batch_id):
-            prev_meta = meta_state.touched(collections)
-            meta_rows = new_meta if prev_meta is None else prev_meta.unionByName(new_meta)
-            meta_state.replace(batch_id, materialize(md.current_metadata(meta_rows)))
-        fresh = materialize(_keyed_texts(_batch_texts(spark, tables_dir, verdicts)))
-        if not text_state.committed(batch_id):
-            _upsert_texts(text_state, batch_id, fresh)
-        plan = aq.plan_rows(meta_state.latest(), None)
-        touched = fresh.select("colecao", F.col("ano").alias("ano_dir")).unionByName(
-            plan.join(collections, "colecao", "left_semi").select(*_FOLDER_PARTS)
-        )
-        old = corpus_table.latest()
-        if old is not None:
-            touched = touched.unionByName(old.join(collections, "colecao", "left_semi").select(*_FOLDER_PARTS))
-        touched = materialize(touched.distinct())
-        texts = text_state.touched(touched.withColumnRenamed("ano_dir", "ano"))
-        corpus = _corpus_rows(plan.join(touched, _FOLDER_PARTS, "left_semi"),
-                              texts if texts is not None else spark.createDataFrame([], text_state.schema))
-        corpus_table.replace(batch_id, materialize(corpus), partitions=touched)
-
-    return _drive(envelope, handle, checkpoint, available_now), corpus_table
-
-
-def _corpus_rows(plan: DataFrame, texts: DataFrame) -> DataFrame:
-    """Corpus rows with the year folder of their key, the partition column of the streamed corpus."""
-    return co.attach_texts(plan, texts).withColumn("ano_dir", year_folder("ano"))
+    current = md.current_metadata(_appended(spark, state_dir, "metadata", SCHEMAS["resolution_meta"]))
+    return co.attach_texts(materialize(aq.plan_rows(current, None)), keyed_texts(spark, state_dir))

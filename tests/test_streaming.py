@@ -1,6 +1,8 @@
 """Streams over input split into several files equal the batch jobs; reruns add nothing."""
 
+import glob
 import os
+import shutil
 import tempfile
 from collections import Counter
 
@@ -28,111 +30,80 @@ def rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def folders():
-    base = tempfile.mkdtemp(prefix="acervo-stream-")
-    return f"{base}/state", f"{base}/checkpoint"
+def files_in(folder):
+    return sorted(glob.glob(f"{folder}/*.parquet"))
 
 
-def test_listing_stream_equals_batch(spark, landing):
-    state, ckpt = folders()
-    _, table = st.listing_ingest_stream(spark, landing, state, ckpt, max_files_per_trigger=1)
-    assert len(table.batches()) >= 3
-    first = rows(table.latest().select(*jobs.li.RECORD_COLUMNS))
-    assert first == rows(jobs.listing_crawl_ingest(spark, landing))
-    _, table = st.listing_ingest_stream(spark, landing, state, ckpt, max_files_per_trigger=1)
-    assert rows(table.latest().select(*jobs.li.RECORD_COLUMNS)) == first
+def batches(state, name):
+    return len([n for n in os.listdir(f"{state}/checkpoints/{name}/commits") if n.isdigit()])
 
 
-def test_ledger_stream_equals_batch(spark, landing):
-    state, ckpt = folders()
-    _, table = st.ledger_stream(spark, landing, state, ckpt, max_files_per_trigger=1)
-    assert len(table.batches()) >= 3
-    got = rows(table.latest().select(*jobs.aq.LEDGER_COLUMNS))
-    assert got == rows(jobs.download_ledger(spark, landing))
+@pytest.fixture
+def state():
+    return f"{tempfile.mkdtemp(prefix='acervo-stream-')}/state"
+
+
+def test_listing_stream_equals_batch(spark, landing, state):
+    st.listing_stream(spark, landing, state, max_files_per_trigger=1)
+    assert batches(state, "pages") >= 3
+    first = rows(st.listing_records(spark, state).select(*jobs.li.RECORD_COLUMNS))
+    assert first == rows(jobs.listing_crawl_ingest(spark, landing))
+    written = files_in(f"{state}/pages")
+    st.listing_stream(spark, landing, state, max_files_per_trigger=1)
+    assert files_in(f"{state}/pages") == written
 
 
-def test_incremental_texts_once_per_path(spark, landing):
-    state, ckpt = folders()
-    _, table = st.incremental_texts(spark, landing, state, ckpt, max_files_per_trigger=1)
-    n_batches = len(table.batches())
-    got = table.all().select(*jobs.ca.TEXT_COLUMNS)
-    assert rows(got) == rows(jobs.text_extraction(spark, landing))
-    # Second run over unchanged input: no new batch, no new rows.
-    _, table = st.incremental_texts(spark, landing, state, ckpt, max_files_per_trigger=1)
-    assert len(table.batches()) == n_batches
-    assert table.all().count() == got.count()
+def test_ledger_stream_equals_batch(spark, landing, state):
+    st.response_stream(spark, landing, state, max_files_per_trigger=1)
+    assert batches(state, "responses") >= 3
+    got = rows(st.ledger(spark, jobs.plan_rows(spark, landing), state).select(*jobs.aq.LEDGER_COLUMNS))
+    assert got == rows(jobs.download_ledger(spark, landing))
 
 
-def test_text_upsert_matches_last_write_wins(spark, landing):
-    state, ckpt = folders()
-    _, table = st.text_upsert(spark, landing, state, ckpt, max_files_per_trigger=1)
+def test_each_payload_is_read_once(spark, landing, state):
+    st.text_stream(spark, landing, state, max_files_per_trigger=1)
+    want = rows(jobs.text_extraction(spark, landing))
+    assert rows(st.texts(spark, state)) == want
+    # The same files land again under other names: every path is known, no row is added.
+    again = f"{tempfile.mkdtemp(prefix='acervo-again-')}"
+    for name in os.listdir(landing):
+        shutil.copytree(f"{landing}/{name}", f"{again}/{name}")
+    for path in files_in(f"{again}/pdf_files.parquet"):
+        shutil.copy(path, path.replace("part-", "copy-"))
+    state = f"{again}/state"
+    st.text_stream(spark, again, state, max_files_per_trigger=1)
+    assert batches(state, "texts") >= 6
+    assert rows(st.texts(spark, state)) == want
+
+
+def test_text_upsert_matches_last_write_wins(spark, landing, state):
+    st.keyed_text_stream(spark, landing, state, max_files_per_trigger=1)
     cols = ["chave", "path", "texto", "tamanho_texto", "tem_erro", "metodo_extracao"]
     want = jobs.co.last_write_wins(jobs.text_extraction(spark, landing)).select(*cols)
-    assert rows(table.latest().select(*cols)) == rows(want)
+    assert rows(st.keyed_texts(spark, state).select(*cols)) == rows(want)
 
 
-def test_corpus_stream_equals_batch(spark, landing):
-    state, ckpt = folders()
-    _, table = st.corpus_refresh(spark, landing, state, ckpt, max_files_per_trigger=1)
-    assert len(table.batches()) >= 3
+def test_corpus_stream_equals_batch(spark, landing, state):
+    st.metadata_stream(spark, landing, state, max_files_per_trigger=1)
     cols = ["row_id", "colecao", "ano", "titulo", "chave", "caminho_completo", "texto", "tem_erro", "metodo_extracao"]
-    assert rows(table.latest().select(*cols)) == rows(jobs.corpus_build(spark, landing).select(*cols))
-
-
-def test_replayed_batch_is_skipped(spark, landing):
-    from acervo.streaming.versioned import VersionedTable
-
-    base = tempfile.mkdtemp(prefix="acervo-versions-")
-    t = VersionedTable(spark, base)
-    t.commit(0, spark.range(3))
-    assert t.committed(0) and not t.committed(1)
-    t.commit(1, spark.range(5))
-    assert t.latest().count() == 5 and t.batches() == [0, 1]
-
-
-def test_partitioned_table_rewrites_only_touched_partitions(spark):
-    import glob
-
-    from pyspark.sql import functions as F
-
-    from acervo.operators.common import latest_by
-    from acervo.streaming.versioned import PartitionedTable
-
-    base = tempfile.mkdtemp(prefix="acervo-partitioned-")
-    schema = "k string, v long, c string, y string"
-    t = PartitionedTable(spark, base, ["c", "y"], spark.createDataFrame([], schema).schema)
-    assert t.latest() is None
-    t.replace(0, spark.createDataFrame([("a", 1, "c1", "2020"), ("b", 2, "c1", "2021"), ("d", 3, "c2", "2020")], schema))
-    files = glob.glob(f"{base}/data/*/*/*/*.parquet")
-    untouched = sorted(glob.glob(f"{base}/data/c=c1/y=2021/*/*.parquet") + glob.glob(f"{base}/data/c=c2/y=2020/*/*.parquet"))
-
-    def upsert(batch_id, fresh):
-        prev = t.touched(fresh)
-        merged = fresh if prev is None else prev.unionByName(fresh)
-        t.replace(batch_id, latest_by(merged, ["k"], ["v"], ["v", "c", "y"]).checkpoint())
-
-    fresh = spark.createDataFrame([("a", 5, "c1", "2020"), ("e", 6, "c1", "2020")], schema)
-    upsert(1, fresh)
-    want = {("a", 5, "c1", "2020"), ("e", 6, "c1", "2020"), ("b", 2, "c1", "2021"), ("d", 3, "c2", "2020")}
-    assert {tuple(r) for r in t.latest().collect()} == want
-    assert sorted(glob.glob(f"{base}/data/c=c1/y=2021/*/*.parquet") + glob.glob(f"{base}/data/c=c2/y=2020/*/*.parquet")) == untouched
-    # Nothing written before is removed: the table only adds versions.
-    assert set(files) <= set(glob.glob(f"{base}/data/*/*/*/*.parquet"))
-    # Applying the same batch again (as a replay after a failure before its marker) changes nothing.
-    upsert(2, fresh)
-    assert {tuple(r) for r in t.latest().collect()} == want
-    assert t.batches() == [0, 1, 2]
-    assert t.latest().filter(F.col("y") == "2020").count() == 3
-
-
-def test_partitioned_table_empties_named_partitions(spark):
-    from acervo.streaming.versioned import PartitionedTable
-
-    base = tempfile.mkdtemp(prefix="acervo-partitioned-")
-    schema = "k string, c string, y string"
-    t = PartitionedTable(spark, base, ["c", "y"], spark.createDataFrame([], schema).schema)
-    t.replace(0, spark.createDataFrame([("a", "c1", "2020"), ("b", "c1", "2021")], schema))
-    # The year 2020 loses its only row; 2021 is not named and stays.
-    t.replace(1, spark.createDataFrame([], schema), partitions=spark.createDataFrame([("c1", "2020")], "c string, y string"))
-    assert {tuple(r) for r in t.latest().collect()} == {("b", "c1", "2021")}
-    assert t.latest().columns == ["k", "c", "y"]
+    # Before any text has landed every act is there, without one.
+    assert st.corpus(spark, state).filter("texto is not null").count() == 0
+    st.keyed_text_stream(spark, landing, state, max_files_per_trigger=1)
+    assert rows(st.corpus(spark, state).select(*cols)) == rows(jobs.corpus_build(spark, landing).select(*cols))
+
+
+def test_replacing_rows_over_batches_and_a_restart(spark, state):
+    """Keys keep their newest row whatever the order of arrival; a second run goes on from the state."""
+    landed = f"{state}/landed"
+    schema = "k string, v long, note string"
+
+    def land(*values):
+        spark.createDataFrame(list(values), schema).coalesce(1).write.mode("append").parquet(landed)
+        stream = st.replacing_rows(spark.readStream.schema(schema).parquet(landed), "k", ["v"])
+        st._append(stream, state, "kept", True)
+        return Counter(tuple(r) for r in spark.read.parquet(f"{state}/kept").collect())
+
+    want = Counter([("a", 5, "first"), (None, 1, None)])
+    assert land(("a", 5, "first"), ("a", 3, "older"), (None, 1, None)) == want
+    assert land(("a", 4, "late"), ("a", 5, "tie")) == want
+    assert land(("a", 9, None), ("b", 0, "new")) == want + Counter([("a", 9, None), ("b", 0, "new")])
