@@ -32,10 +32,25 @@ def plan_key(plan: DataFrame) -> DataFrame:
     return plan.withColumn("chave", F.regexp_replace("target", "\\.pdf$", ""))
 
 
+def claimed_files(plan: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The triage verdicts of the files whose texts the corpus needs: one per key that a plan row has.
+
+    Of several files with one key the largest path wins, as in
+    ``last_write_wins``; choosing it here saves reading and moving the others' texts.
+    """
+    claimed = verdicts.join(plan_key(plan).select("chave").distinct(), "chave", "left_semi")
+    return last_write_wins(claimed, [c for c in verdicts.columns if c != "chave"]).select(*verdicts.columns)
+
+
 def attach_texts(plan: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every plan row, with the text of its key or nulls."""
+    """Every plan row, with the text of its key (the one of the largest path) or nulls."""
+    return attach_chosen(plan, last_write_wins(texts))
+
+
+def attach_chosen(plan: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every plan row, with the text of its key or nulls; ``texts`` has each key once."""
     left = plan_key(plan).select(*CORPUS_COLUMNS[:10])
-    right = last_write_wins(texts).select(
+    right = texts.select(
         "chave", F.col("ano").alias("ano_pdf"), F.col("path").alias("caminho_completo"),
         "texto", "tamanho_texto", "tem_erro", "metodo_extracao",
     )

@@ -82,8 +82,16 @@ def texts(spark, d, max_pages: int | None = None):
     return materialize(ca.extract_texts(verdicts, strategies(spark, d), max_pages))
 
 
-def corpus_rows(spark, d):
-    return co.attach_texts(plan_rows(spark, d), texts(spark, d).select(*ca.TEXT_COLUMNS))
+def corpus_rows(spark, d, years: tuple[str, str] | None = None):
+    """The corpus, of all acts or those of a range of years; only files that these acts claim go through the cascade."""
+    plan = plan_rows(spark, d)
+    if years:
+        plan = plan.filter(co.year_in_range(F.col("ano"), *years))
+    files = materialize(co.claimed_files(plan, triaged(spark, d)))
+    outputs = _t(spark, d, "strategy_outputs").join(files.select("path"), "path", "left_semi")
+    recorded = ca.recorded_strategies(outputs, _t(spark, d, "strategy_order"))
+    # Saved, so that cleaning runs once whatever the join with the acts does.
+    return co.attach_chosen(plan, materialize(ca.extract_texts(files, recorded).select(*ca.TEXT_COLUMNS)))
 
 
 def corpus_marks(spark, d, *marks: str):
@@ -402,8 +410,8 @@ def text_search(spark, tables_dir, term: str = "ção"):
 
 
 def recent_years_corpus(spark, tables_dir, lo: str = "2020", hi: str = "2025"):
-    """Corpus rows of years lo..hi, read from the written corpus with partition pruning on ``ano``."""
-    written = corpus_build(spark, tables_dir)
+    """Corpus rows of years lo..hi: only their texts are extracted, written by ``ano`` and read back by partition."""
+    written = write_corpus(corpus_rows(spark, tables_dir, (lo, hi)), f"{new_run_dir(spark, 'recent_years_corpus')}/corpus")
     return written.filter(co.year_in_range(F.col("ano"), lo, hi)).select(
         "row_id", "colecao", "ano", "titulo", "chave", "texto", "tem_erro"
     )

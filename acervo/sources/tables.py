@@ -74,6 +74,26 @@ def read_payload_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
+def read_listing_folder(spark: SparkSession, folder: str, page_step: int = 20) -> DataFrame:
+    """Listing pages saved as ``<colecao>/<ano>/<pagina>.html``, with the columns of the ``listing_html`` table.
+
+    A saved page counts as fetched when its file was last changed.  Files whose name is not a number are left out.
+    ``page_step`` is the number of acts on a page.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.html").load(folder))
+    parts = F.split("path", "/")
+    # Folder names may be escaped in the path.
+    name = [F.url_decode(F.replace(F.element_at(parts, i), F.lit("+"), F.lit("%2B"))) for i in (-3, -2)]
+    page = F.regexp_extract("path", r"/([0-9]{1,9})\.html$", 1).try_cast("int")
+    pages = files.select(
+        F.xxhash64("path", "modificationTime").alias("fetch_id"), name[0].alias("colecao"), name[1].alias("ano"), page.alias("pagina"),
+        ((page - 1) * page_step).alias("b_start"), F.lit(None).cast("string").alias("url"), F.lit(200).alias("http_status"),
+        F.decode("content", "UTF-8").alias("html"), F.col("modificationTime").alias("fetched_at"),
+    )
+    return pages.filter("pagina is not null")
+
+
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same landed table as a file stream: each new Parquet file becomes new rows.
 
