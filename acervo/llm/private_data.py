@@ -38,6 +38,9 @@ _RUN = rf"{_WORD}(?:[\x20\x09]++{_DIGIT_WORD})*+"
 #: Times that patterns and mentions score each other, and the score of a find.
 ITERATIONS, CONFIDENT = 3, 0.8
 
+#: Matches of one text that are worked on together.
+BLOCK = 256
+
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
 _MENTION = "array<struct<kind:string,start:int,end:int,value:string,context:string>>"
 
@@ -67,32 +70,70 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use) -> Column:
+    """``use`` of ``value``, which is worked out once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items; an empty one gives one empty block."""
+
+    def cut(whole: Column) -> Column:
+        last = F.floor(F.greatest(F.size(whole) - 1, F.lit(0)) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(whole, i * BLOCK + 1, F.lit(BLOCK)))
+
+    return _with(items, cut)
+
+
+def _running(numbers: Column, add) -> Column:
+    """Running totals of an array of numbers from 0 on by ``add``.
+
+    An array that grows is copied at every step, so it grows within blocks only.
+    """
+
+    def scan(values: Column, first: Column) -> Column:
+        def step(state: Column, x: Column) -> Column:
+            total = add(state["total"], x)
+            return F.struct(total.alias("total"), F.concat(state["all"], F.array(total)).alias("all"))
+
+        start = F.struct(first.alias("total"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(values, start, step, lambda state: state["all"])
+
+    def join(blocks: Column) -> Column:
+        totals = scan(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), add)), F.lit(0))
+        firsts = F.slice(F.concat(F.array(F.lit(0)), totals), 1, F.size(blocks))
+        return F.flatten(F.zip_with(blocks, firsts, scan))
+
+    return _with(_blocks(numbers), join)
+
+
 def _mentions(text: Column, form: str, kind: str, valid=lambda value: F.lit(True)) -> Column:
     """Valid matches in order: kind, start, end, value and context, the word before.
 
     A match's place follows from the lengths of the pieces between matches.
     """
-    pieces, found = F.split(text, form), F.regexp_extract_all(text, F.lit(form), 0)
-    pairs = F.zip_with(found, F.slice(pieces, 1, F.size(found)), lambda value, before: F.struct(value.alias("value"), before.alias("before")))
+    pieces = F.split(text, form)
 
-    def mention(start: Column, value: Column, before: Column) -> Column:
-        word = F.lower(F.regexp_extract(F.right(before, F.lit(40)), r"(\x00|[^\x00\x20\x09-\x0D]+)[\x20\x09-\x0D]*\z", 1))
-        return F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), word.alias("context")
+    def paired(found: Column) -> Column:
+        before = F.zip_with(
+            F.slice(F.concat(F.array(F.lit("")), found), 1, F.size(found)), F.slice(pieces, 1, F.size(found)),
+            lambda last, piece: F.struct(F.right(last, F.lit(40)).alias("last"), piece.alias("piece")),
         )
+        return F.zip_with(found, before, lambda value, b: F.struct(value.alias("value"), b["last"].alias("last"), b["piece"].alias("piece")))
 
-    empty = F.filter(F.transform(pairs, lambda p: mention(F.lit(0), p["value"], p["before"])), lambda _: F.lit(False))
-
-    def step(state: Column, pair: Column) -> Column:
-        start, value = state["at"] + F.length(pair["before"]), pair["value"]
-        own = F.array(mention(start, value, F.concat(state["last"], pair["before"])))
+    def mention(match: Column, end: Column) -> Column:
+        before = F.right(F.concat(match["last"], match["piece"]), F.lit(40))
+        word = F.lower(F.regexp_extract(before, r"(\x00|[^\x00\x20\x09-\x0D]+)[\x20\x09-\x0D]*\z", 1))
         return F.struct(
-            (start + F.length(value)).alias("at"), F.right(value, F.lit(40)).alias("last"),
-            F.when(valid(value), F.concat(state["mentions"], own)).otherwise(state["mentions"]).alias("mentions"),
+            F.lit(kind).alias("kind"), (end - F.length(match["value"])).alias("start"), end.alias("end"),
+            match["value"].alias("value"), word.alias("context"),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), empty.alias("mentions"))
-    return F.aggregate(pairs, start, step, lambda state: state["mentions"]).cast(_MENTION)
+    def placed(matches: Column) -> Column:
+        ends = _running(F.transform(matches, lambda m: F.length(m["piece"]) + F.length(m["value"])), lambda a, x: a + x)
+        return F.filter(F.zip_with(matches, ends, mention), lambda m: valid(m["value"]))
+
+    return _with(_with(F.regexp_extract_all(text, F.lit(form), 0), paired), placed).cast(_MENTION)
 
 
 def _of_kind(text: Column, kind: str) -> Column:
@@ -100,18 +141,38 @@ def _of_kind(text: Column, kind: str) -> Column:
     return F.when(sign, _mentions(text, FORMS[kind], kind, lambda value: _valid(kind, value))).otherwise(F.array().cast(_MENTION))
 
 
-def _without(text: Column, seeds: Column) -> Column:
-    """``text`` with every character of the seeds replaced, so that places stay."""
+def _replaced(text: Column, spans: Column, new) -> Column:
+    """``text`` with each of ``spans`` (start, end and more, by start) replaced by ``new(span, at)``.
+
+    ``at`` is where the spans before end.  Each block of spans looks only at its own part of the text.
+    """
+
+    def block_text(block: Column) -> Column:
+        first, last = F.get(block, F.lit(0))["at"], F.get(block, F.size(block) - 1)
+        part = F.substring(text, first + 1, F.greatest(last["at"], last["span"]["end"]) - first)
 
-    def step(state: Column, span: Column) -> Column:
-        start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
-        gap = F.substring(text, state["at"] + 1, start - state["at"])
-        return F.struct(end.alias("at"), F.concat(state["out"], gap, F.repeat(F.lit(_TAKEN), end - start)).alias("out"))
+        def pieces(own: Column) -> Column:
+            gap = lambda c: F.substring(own, c["at"] - first + 1, F.greatest(c["span"]["start"] - c["at"], F.lit(0)))
+            return F.array_join(F.transform(block, lambda c: F.concat(gap(c), new(c["span"], c["at"]))), "")
 
+        return _with(part, pieces)
+
+    def whole(all_spans: Column) -> Column:
+        def joined(ends: Column) -> Column:
+            before = F.slice(F.concat(F.array(F.lit(0)), ends), 1, F.size(ends))
+            cuts = F.zip_with(all_spans, before, lambda span, at: F.struct(span.alias("span"), at.alias("at")))
+            rest = F.substring(text, F.get(ends, F.size(ends) - 1) + 1, F.length(text))
+            return F.concat(F.array_join(F.transform(_blocks(cuts), block_text), ""), rest)
+
+        return _with(_running(F.transform(all_spans, lambda s: s["end"]), lambda a, x: F.greatest(a, x)), joined)
+
+    return F.when(F.size(spans) == 0, text).otherwise(_with(spans, whole))
+
+
+def _without(text: Column, seeds: Column) -> Column:
+    """``text`` with every character of the seeds replaced, so that places stay."""
     spans = F.array_sort(F.transform(seeds, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(seeds) == 0, text).otherwise(rest)
+    return _replaced(text, spans, lambda span, at: F.repeat(F.lit(_TAKEN), span["end"] - F.greatest(at, span["start"])))
 
 
 def _candidates(found: DataFrame) -> DataFrame:
@@ -188,16 +249,7 @@ def masked(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataF
     )
     spans = saved(spans.select("_doc", by_start.alias("_spans")).dropDuplicates(["_doc"]), "spans")
     joined = docs.withColumn("_doc", row_key(id_col, text)).join(spans, "_doc", "left")
-    old = F.col(text)
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(old, state["at"] + 1, span["start"] - state["at"])
-        more = F.concat(state["out"], gap, F.lit("<"), span["kind"], F.lit(">"))
-        new = F.struct(span["end"].alias("at"), more.alias("out"))
-        # An overlapping span only extends what is hidden.
-        longer = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out"))
-        return F.when(span["start"] >= state["at"], new).otherwise(longer)
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    hidden = F.aggregate("_spans", start, step, lambda s: F.concat(s["out"], F.substring(old, s["at"] + 1, F.length(old))))
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), old).otherwise(hidden)).select(*docs.columns)
+    # An overlapping span only extends what is hidden.
+    name = lambda span, at: F.when(span["start"] >= at, F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+    hidden = _replaced(F.col(text), F.col("_spans"), name)
+    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(hidden)).select(*docs.columns)

@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions on small rows made up for the tests."""
 
+import re
 import hashlib
 from collections import Counter
 
@@ -119,3 +120,14 @@ def test_mix_keeps_columns_of_any_name_and_empty_tables(spark):
     got = source_mix.mixed(docs)
     assert got.schema == docs.schema and all(r.target == r.doc_id and r.epochs == "x" for r in got.collect()) and got.count() > 0
     assert source_mix.mixed(docs.limit(0)).count() == 0
+
+
+def test_texts_with_very_many_identifiers(spark):
+    """A made-up server log: time grows with its addresses, and places hold across blocks of them."""
+    log = "\n".join(f"é host{i % 7} 10.{i % 300}.{i // 256}.7 GET" for i in range(30000))
+    want = [(m.start(), m.end()) for m in re.finditer(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", log) if int(m[0].split(".")[1]) < 256]
+    docs = frame(spark, [(1, log)])
+    got = private_data.find(docs).select(F.explode("base").alias("s")).select("s.*").collect()
+    assert [(r.start, r.end) for r in got if r.kind == "ip"] == want
+    rest = private_data.masked(docs).first().text
+    assert rest.count("<ip>") == len(want) and rest.startswith("é host0 <ip> GET\né host1")
