@@ -1,7 +1,7 @@
 """Corpus operators against brute-force versions on small rows made up for the tests."""
 
-import re
 import hashlib
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
