@@ -11,14 +11,16 @@ from acervo.session import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, rows_per_file: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage, survives lost executors and keeps column pruning for the
-    readers that follow.
+    readers that follow.  Readers hold thousands of rows of a file at once, so
+    rows of some MB need a small ``rows_per_file``.
     """
     path = f"{new_run_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
+    writer = df.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -21,6 +21,8 @@ from acervo.llm.word_ids import WordIds, byte_level, piece_level
 
 #: Characters aligned at once, and characters whose links share one list of id pairs.
 SLICE, CHUNK = 1 << 18, 1 << 21
+#: Such lists that a task reads at once.
+CHUNKS_PER_FILE = 4
 #: A longer document takes several places in the state vector, one for so many tokens.
 LANE = 256
 
@@ -191,7 +193,7 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str, id_col: str = "
     A text that is null or empty, or that one of the tokenizers doesn't keep
     byte for byte, has zeros and an empty digest.  Repeated rows are kept; other columns are ignored.
     """
-    chunks = saved(_chunks(docs.select(F.col(id_col), F.col(text)), tokenizer_file, model_file), "aligned")
+    chunks = saved(_chunks(docs.select(F.col(id_col), F.col(text)), tokenizer_file, model_file), "aligned", CHUNKS_PER_FILE)
     pairs = chunks.select("chunk", F.posexplode(F.arrays_zip("a", "b", "n")).alias("place", "pair")).select("chunk", "place", "pair.*")
     counts = saved(pairs.groupBy("a", "b").agg(F.sum("n").alias("count")), "pair_counts")
     # One row per id of a vocabulary.

@@ -4,11 +4,15 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from acervo.llm.token_alignment import LANE, align
+from acervo.llm import token_alignment
+from acervo.llm.common import saved
+from acervo.llm.token_alignment import CHUNK, CHUNKS_PER_FILE, LANE, align
 from acervo.llm.word_ids import _byte_of
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -70,3 +74,20 @@ def test_repeated_ids_other_columns_and_no_rows(spark):
     rows = align(docs, *FILES).orderBy("doc_id").collect()
     assert [r.doc_id for r in rows] == [None, None, 3] and rows[0] == rows[1] and rows[2].n_a == 1
     assert align(docs.limit(0), *FILES).count() == 0
+
+
+def test_saved_files_hold_few_lists_of_links(spark, monkeypatch):
+    found = {}
+
+    def watched(df, name, *more):
+        found[name] = saved(df, name, *more)
+        return found[name]
+
+    monkeypatch.setattr(token_alignment, "saved", watched)
+    n = CHUNKS_PER_FILE + 1
+    text = "word salad " * (CHUNK // 11 + 1)  # made up for the test: one list for each document
+    docs = spark.range(0, n, 1, 1).withColumnRenamed("id", "doc_id").withColumn("text", F.lit(text))
+    rows = align(docs, *FILES).collect()
+    sizes = [pq.ParquetFile(f.removeprefix("file:")).metadata.num_rows for f in found["aligned"].inputFiles()]
+    assert sum(sizes) == n and max(sizes) <= CHUNKS_PER_FILE
+    assert len(rows) == n and len({tuple(r)[1:] for r in rows}) == 1
