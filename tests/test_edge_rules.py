@@ -2,9 +2,11 @@
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from acervo.functions.html_items import LISTING_PROFILE
+from acervo.functions.text import nfkd
 from acervo.operators import acquisition, html_pages, metadata
 
 
@@ -41,3 +43,8 @@ def test_html_texts_by_strategy_and_whole(spark):
     assert (got[3].texto, got[3].metodo_extracao) == ("solto", "SUCCESS_PAGE")
     assert got[4].tem_erro and got[5].tem_erro
     assert LISTING_PROFILE.fields
+
+
+def test_normalized_texts_stay_in_arrow_buffers():
+    found = nfkd.func(pa.array(["\ufb01m", None, "\u00e7"]))
+    assert isinstance(found, pa.Array) and found.to_pylist() == ["fim", None, "c\u0327"]
