@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from acervo.operators.similarity import near_duplicates
+import pyarrow as pa
+
+from acervo.operators.similarity import TEXTS_AT_ONCE, near_duplicates, signed, text_shingles
 from acervo.plans import jobs
 from tests import brute
 
@@ -75,3 +77,23 @@ def test_corpus_build_definition(spark, sf001):
         for r in jobs.corpus_build(spark, sf001).collect()
     )
     assert got == want
+
+
+def test_shingles_leave_a_task_a_few_texts_at_a_time(spark):
+    texts = [f"palavra{i} e mais cinco palavras depois" for i in range(2 * TEXTS_AT_ONCE + 1)]  # made up for the test
+    docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "h string, texto string").coalesce(1)
+    rows = signed(docs, 10).collect()
+    assert [r.h for r in rows] == [str(i) for i in range(len(texts))]
+    assert all(r.sh == text_shingles(t).astype("int64").tolist() and len(r.sig) == 10 for r, t in zip(rows, texts))
+
+    class Texts:
+        """Hands the function of a stage back instead of running it."""
+
+        def select(self, *names):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    batch = pa.RecordBatch.from_arrays([pa.array(map(str, range(len(texts)))), pa.array(texts)], names=["h", "texto"])
+    assert [len(part) for part in signed(Texts(), 10)([batch])] == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1]
