@@ -59,7 +59,7 @@ class Encoder:
         return np.concatenate(ids), np.concatenate(sizes)
 
 
-class _Ids:
+class Ids:
     """Ids of words in the order in which they were learnt."""
 
     def __init__(self):
@@ -99,7 +99,7 @@ class WordIds:
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids = [_Ids() for _ in self.encoders]
+        self.ids = [Ids() for _ in self.encoders]
 
     def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """By encoder, the ids of all ``texts`` (each behind a space) end to end and the bounds of each text; an empty text has none."""

@@ -116,6 +116,27 @@ def test_token_files_round_trip(spark, tmp_path):
     assert all(tokenizer.decode(r.tokens[:-1]) == (texts[r.doc_id] or "") and r.tokens[-1] == 0 for r in got)
 
 
+@needs_tokenizers
+def test_tokenizer_gets_each_word_once_and_changes_no_ids():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    own, encoder = Tokenizer.from_str(vocabulary), token_files._Encoder(vocabulary)
+    given, encode = [], encoder._encode
+    encoder._encode = lambda texts: given.extend(texts) or encode(texts)
+    words = ["palavra", "ação", "word"]
+    encoder(pa.array([f"x {word}{sign} x" for word in words for sign in (".", ",", "!", ";\nx", ")", "")]), 0)
+    assert all("".join(given).count(word) == 1 for word in words)
+    # Random strings of parts that are hard to cut.
+    rng = random.Random(4)
+    parts = ["a", "É", " ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "e\u0301", "×", "'", "'s", "ll", ".", "12", "²", "一", "😀", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(5000))]
+    expected = [found.ids + [7] for found in own.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    assert encoder(pa.array(texts), 7).to_pylist() == expected
+
+
 @needs_tokenizers
 def test_nbest_segmentations_equal_enumeration():
     with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as file:
