@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.operators.cascade import TEXT_COLUMNS, text_records
-from acervo.operators.common import materialize
+from acervo.operators.common import materialize_texts
 
 #: Gets the bytes of a file; returns texts by page, or these and alternates for short pages, or nothing.
 Decode = Callable[[bytes], Any]
@@ -120,8 +120,8 @@ def decoded_records(triaged: DataFrame, files: DataFrame, decoders: Sequence[tup
     """
     valid = triaged.filter("valido").select("path")
     # Saved, so that no decoder runs twice for a file.
-    found = materialize(decode_files(files.join(valid, "path", "left_semi"), decoders, seconds))
-    records = text_records(triaged, found.select("path", "metodo", "joined")).select(*TEXT_COLUMNS)
+    found = materialize_texts(decode_files(files.join(valid, "path", "left_semi"), decoders, seconds))
+    records = materialize_texts(text_records(triaged, found.select("path", "metodo", "joined")).select(*TEXT_COLUMNS))
     none = F.array().cast("array<struct<metodo:string,erro:string>>")
     tried = found.select("path", "tentativas")
     return records.join(tried, "path", "left").withColumn("tentativas", F.coalesce("tentativas", none))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acervo.operators import common
+from acervo.operators.common import materialize_texts
 
 
 def rows(df):
@@ -73,3 +74,26 @@ def test_running_counts_equal_a_window(spark, group):
         F.sum(F.coalesce(F.col("flag").cast("long"), F.lit(0))).over(w).alias("hits"),
     )
     assert rows(got.select("g", "o", "flag", "n", "hits")) == rows(want)
+
+
+def _batch_sizes(df):
+    """Each row with the number of rows that Python got together with it."""
+    import pyarrow as pa
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(batch)] * len(batch), pa.int32())], names=["path", "n"])
+
+    return df.select("path").coalesce(1).mapInArrow(sizes, "path string, n int")
+
+
+def test_texts_reach_python_in_small_batches_whatever_the_session_says(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        for value, most in (("10000", 256), ("0", 256), ("100", 100)):
+            spark.conf.set(key, value)
+            rows = materialize_texts(_batch_sizes(spark.range(1000, numPartitions=1).selectExpr("string(id) path"))).collect()
+            assert len(rows) == 1000 and max(r.n for r in rows) == most and spark.conf.get(key) == value
+    finally:
+        spark.conf.set(key, before)
