@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from acervo.operators import common
 from acervo.operators.common import materialize_texts
+from acervo.plans.folder import folder_corpus
+from acervo.sources.tables import METADATA_COLUMNS
 
 
 def rows(df):
@@ -97,3 +99,20 @@ def test_texts_reach_python_in_small_batches_whatever_the_session_says(spark):
             assert len(rows) == 1000 and max(r.n for r in rows) == most and spark.conf.get(key) == value
     finally:
         spark.conf.set(key, before)
+
+
+def test_run_folder_documents_reach_python_in_small_batches(spark, tmp_path):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    (tmp_path / "run" / "c" / "2020").mkdir(parents=True)
+    (tmp_path / "run" / "c" / "resolucoes_20200101_000000.csv").write_text(",".join(METADATA_COLUMNS) + "\n" + ",".join("abcdefg") + "\n")
+    for i in range(300):
+        (tmp_path / "run" / "c" / "2020" / f"{i}.pdf").write_bytes(b"made up")
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "10000")
+        values = ["path", "'' texto", "n tamanho_texto", "false tem_erro", "'' metodo_extracao"]
+        folder_corpus(spark, f"file://{tmp_path}/run", lambda documents: _batch_sizes(documents).selectExpr(*values), f"file://{tmp_path}/out")
+    finally:
+        spark.conf.set(key, before)
+    sizes = [r.tamanho_texto for r in spark.read.parquet(f"file://{tmp_path}/out/texts").collect()]
+    assert len(sizes) == 300 and max(sizes) == 256
