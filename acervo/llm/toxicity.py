op11_channel_toxicity: search the words of many texts at once

Symptom: Scoring took 288 of the query's task seconds over 0.51 GB, nearly all of it in Python.
Evidence: A profile of 10,000 texts spent 14 of 18 s preparing one search pattern again for each text that may hold disguised words; searching the words takes about half a second.
Fix: The different words of up to 1 MB of texts are searched with one call. Results are the same, also for null, empty and repeated texts.
Effect: at 0.6 GB of input CPU 1848 -> 545 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 128 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 14737 -> 3544 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 310 -> 67 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 408 -> 240 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acervo.llm.words import prefix_sums, slices, span_hashes
+from acervo.llm.words import SLICE_BYTES, prefix_sums, slices, span_hashes
 
 #: What each sign may stand for, besides itself.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "l", "+": "t"}
@@ -144,15 +144,24 @@ class Restorer:
         maybe = pc.match_substring_regex(column, _MAYBE)
         if not pc.any(maybe).as_py():
             return column
-        restored = [self._text(text) for text in column.filter(maybe).to_pylist()]
+        texts, restored = column.filter(maybe), []
+        lengths = pc.binary_length(texts).to_numpy()
+        starts = np.cumsum(lengths, dtype=np.int64) - lengths
+        bounds = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1, append=-1))
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            restored += self._texts(texts.slice(first, last - first).to_pylist())
         return pc.replace_with_mask(column, maybe, pa.array(restored, column.type))
 
-    def _text(self, text: str) -> str:
-        text = _SPACED.sub(lambda found: self.restored(found[0], True), text)
-        different = pa.array(set(text.split()), pa.string())
+    def _texts(self, texts: list[str]) -> list[str]:
+        texts = [_SPACED.sub(lambda found: self.restored(found[0], True), text) for text in texts]
+        # Preparing the pattern takes far longer than searching one text's words, so those of all texts are searched at once.
+        different = pa.array({word for text in texts for word in text.split()}, pa.string())
         maybe = different.filter(pc.match_substring_regex(different, _MAYBE)).to_pylist()
         words = {word: new for word in maybe if _DISGUISED.search(word) and (new := self.restored(word)) != word}
-        return re.sub(r"\S+", lambda found: words.get(found[0], found[0]), text) if words else text
+        return [
+            text if words.keys().isdisjoint(text.split()) else re.sub(r"\S+", lambda found: words.get(found[0], found[0]), text)
+            for text in texts
+        ]
 
 
 def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:

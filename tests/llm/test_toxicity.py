@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from acervo.llm import toxicity
@@ -55,3 +57,18 @@ def test_held_out_documents_are_judged_well(spark):
     counts = {(r.toxic, r.predicted): r.n for r in found.groupBy("toxic", "predicted").agg(F.count("*").alias("n")).collect()}
     assert counts[1, 1] / (counts[1, 1] + counts[1, 0]) > 0.75
     assert counts.get((0, 1), 0) / counts[0, 0] < 0.01
+
+
+def test_words_of_many_texts_are_searched_at_once(monkeypatch):
+    model = np.zeros([toxicity.KINDS] * 4, np.float32)
+    model[..., 27] = -10  # letters are likelier than signs
+    restorer, searches, search = toxicity.Restorer(model), [], toxicity.pc.match_substring_regex
+    monkeypatch.setattr(toxicity.pc, "match_substring_regex", lambda *args: searches.append(args) or search(*args))
+    texts = [None, "", "no sign", *(f"w\u00f6rd {'x ' * i}gr0bn1k\x1cw0rtl4ck\n" for i in range(300)), "gr0bn1k", "gr0bn1k", None]
+    expected = [(text or "").replace("gr0bn1k", "grobnik").replace("w0rtl4ck", "wortlack") for text in texts]
+    assert restorer(pa.array(texts)).to_pylist() == expected
+    assert len(searches) == 2
+    # Parts of bounded size give the same, also where one text alone is larger.
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 500)
+    assert restorer(pa.array(texts)).to_pylist() == expected
+    assert restorer(pa.array(texts).slice(290)).to_pylist() == expected[290:]
