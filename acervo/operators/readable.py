readable_text_selection: drop repeated words within each file's row

Symptom: Choosing readable texts spills to disk once the texts outgrow the executors' memory.
Evidence: With 0.09 GB of input and little memory (13 % of a 3 GB heap for 6 tasks), grouping by file and word spilled 308 MB to disk (4,168 MB of memory) in four stages; one task held up to 235 MB with normal memory.
Fix: The different words of a file are found within its row, and a text's words are counted where they meet the known words, so no group is kept for each file and word. Results are the same, also for missing, empty and repeated texts.
Effect: at 1 GB of input CPU 1331 -> 812 s, shuffle 5.10 -> 1.80 GB, spill 0.42 -> 0.00 GB, read 4.93 -> 3.10 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 940 -> 141 MB; at 6 GB of input CPU 6671 -> 2882 s, shuffle 32.12 -> 11.62 GB, spill 10.37 -> 0.00 GB, read 31.01 -> 20.89 GB, longest task 96 -> 35 s, peak JVM execution memory of a task 3638 -> 235 MB; with hot keys, at 1 GB of input CPU 1332 -> 748 s, shuffle 5.10 -> 1.80 GB, spill 0.42 -> 0.00 GB, read 4.93 -> 3.10 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 940 -> 141 MB.

@@ -38,14 +38,18 @@ def candidates(verdicts: DataFrame, strategies: Sequence[Strategy]) -> DataFrame
     return found
 
 
-def known_words(words: DataFrame) -> DataFrame:
+def known_words(texts: DataFrame) -> DataFrame:
     """Words that enough files of a collection share: colecao, word.
 
-    ``words`` has path, colecao and word.  A collection has at most 100 times as many
-    known words as its files have different words on average.
+    ``texts`` has path, colecao and words, all words of a text; a file may have a text for each method.  A collection
+    has at most 100 times as many known words as its files have different words on average.
     """
-    files = words.select("colecao", "path").distinct().groupBy("colecao").agg(F.count("*").alias("files"))
-    spread = words.select("colecao", "path", "word").distinct().groupBy("colecao", "word").agg(F.count("*").alias("n"))
+    texts = texts.filter(F.size("words") > 0)
+    files = texts.select("colecao", "path").distinct().groupBy("colecao").agg(F.count("*").alias("files"))
+    # Repeats go within each file's row, since grouping by file and word keeps every word of a task's files in memory.
+    different = F.array_distinct(F.flatten(F.collect_list(F.array_distinct("words"))))
+    words = texts.groupBy("colecao", "path").agg(different.alias("words")).select("colecao", F.explode("words").alias("word"))
+    spread = words.groupBy("colecao", "word").agg(F.count("*").alias("n"))
     enough = (F.col("n") >= MIN_FILES) & (F.col("n") * 100 >= F.col("files") * MIN_SHARE_PERCENT)
     return spread.join(files, "colecao").filter(enough).select("colecao", "word")
 
@@ -58,11 +62,10 @@ def readable_texts(found: DataFrame) -> DataFrame:
     """
     found = materialize(found.select("path", "colecao", "metodo", "ordem", "texto"))
     listed = materialize(found.select("path", "colecao", "metodo", "ordem", search_words("texto").alias("words")))
-    counts = listed.select("path", "colecao", "ordem", F.explode("words").alias("word")).groupBy("path", "colecao", "ordem", "word")
-    counts = materialize(counts.agg(F.count("*").alias("tf")))
-    # Saved, so that Spark knows its size and can split the rows of frequent words.
-    vocabulary = materialize(known_words(counts))
-    known = counts.join(vocabulary, ["colecao", "word"]).groupBy("path", "ordem").agg(F.sum("tf").alias("known"))
+    # Saved, so that Spark knows its size: it is joined where the texts lie if it is small, or frequent words are split.
+    vocabulary = materialize(known_words(listed))
+    words = listed.select("path", "colecao", "ordem", F.explode("words").alias("word"))
+    known = words.join(vocabulary, ["colecao", "word"]).groupBy("path", "ordem").agg(F.count("*").alias("known"))
     scored = listed.select("path", "metodo", "ordem", F.size("words").cast("long").alias("words")).join(known, ["path", "ordem"], "left")
     # At most one entry per method.
     methods = scored.groupBy("path").agg(

@@ -1,5 +1,8 @@
 """Articles of acts, and the choice among several readings of a file, on made-up texts."""
 
+import re
+
+from acervo.operators import readable
 from acervo.operators.articles import pieces, split_articles
 from acervo.operators.readable import readable_texts
 
@@ -44,3 +47,27 @@ def test_garbled_layer_is_passed_over(spark):
         "4.pdf": ("dois", "único", 1, 0, False),
     }
     assert readable_texts(df.limit(0)).count() == 0
+
+
+def test_words_are_counted_without_a_group_for_each_file_and_word(spark, monkeypatch):
+    plans, save = [], readable.materialize
+    monkeypatch.setattr(readable, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or save(df))
+    rows = [
+        # A word that only one file has is not known, however often and in however many of its texts it stands.
+        ("1.pdf", "c", "um", 1, "só só resolve"), ("1.pdf", "c", "dois", 2, "só conselho conselho resolve"),
+        ("2.pdf", "c", "um", 1, "conselho resolve"), ("2.pdf", "c", "um", 1, "conselho resolve"),
+        ("3.pdf", "c", "um", 1, None), ("3.pdf", "c", "dois", 2, "..."), ("4.pdf", None, "um", 1, "conselho"), ("5.pdf", None, "um", 1, "conselho"),
+        (None, "c", "um", 1, "resolve isto"), ("6.pdf", "c", "um", 1, "isto"),
+    ]
+    got = readable_texts(spark.createDataFrame(rows, "path string, colecao string, metodo string, ordem int, texto string"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("1.pdf", "dois", "só conselho conselho resolve", 4, 3, True),
+        ("2.pdf", "um", "conselho resolve", 2, 4, False),
+        ("2.pdf", "um", "conselho resolve", 2, 4, False),
+        ("3.pdf", "um", None, None, 0, False),
+        ("4.pdf", "um", "conselho", 1, 0, False),
+        ("5.pdf", "um", "conselho", 1, 0, False),
+        ("6.pdf", "um", "isto", 1, 1, False),
+    ]
+    groups = re.findall(r"Aggregate \[([^\]]*)\]", "".join(plans))
+    assert groups and not [g for g in groups if "path#" in g and "word#" in g]
