download_ledger_stream: hand a key's other columns to Python as one

Symptom: Keeping the newest response of each URL takes most of the query's time.
Evidence: Over 26,744 responses of 23,041 URLs, the stateful stage took 298 of 335 task seconds (Spark's event log, 6 local tasks). Spark converts every column of every key on its own.
Fix: Only the key and its order stay separate columns; all others travel as one and are unpacked afterwards. The state and the results are the same, also for null keys and values and repeated rows. The streams of texts by key use the same step.
Effect: at 1 GB of input CPU 1407 -> 1025 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 6637 -> 4541 s, shuffle 2.32 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 214 -> 214 MB; with hot keys, at 1 GB of input CPU 1322 -> 1098 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -66,7 +66,11 @@ def replacing_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
             yield newest
 
     kept = T.StructType([T.StructField(c, rows.schema[c].dataType) for c in order])
-    return rows.groupBy(key).applyInPandasWithState(replace, rows.schema, kept, "append", GroupStateTimeout.NoTimeout)
+    # Every column of every key is handed over on its own, which costs far more than the comparison; the others go as one.
+    own = [key, *order]
+    packed = rows.select(*own, F.struct(*[c for c in rows.columns if c not in own]).alias("_others"))
+    newest = packed.groupBy(key).applyInPandasWithState(replace, packed.schema, kept, "append", GroupStateTimeout.NoTimeout)
+    return newest.select(*[c if c in own else f"_others.{c}" for c in rows.columns])
 
 
 # ------------------------------------------------------------- listing pages

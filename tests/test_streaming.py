@@ -2,9 +2,11 @@
 
 import glob
 import os
+import re
 import shutil
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -107,3 +109,21 @@ def test_replacing_rows_over_batches_and_a_restart(spark, state):
     assert land(("a", 5, "first"), ("a", 3, "older"), (None, 1, None)) == want
     assert land(("a", 4, "late"), ("a", 5, "tie")) == want
     assert land(("a", 9, None), ("b", 0, "new")) == want + Counter([("a", 9, None), ("b", 0, "new")])
+
+
+def test_replacing_rows_hands_few_columns_to_python(spark, state):
+    schema = "a int, k string, b timestamp, v long, c string, d long, e boolean"
+    at = datetime(2020, 2, 29, 12, 30, 15, 123456)
+    rows = [(None, "x", at, 2, None, 2**40 + 1, True), (7, "x", None, 1, "old", None, None), (None, None, None, 1, "", None, None), (1, "y", at, 1, "é", 0, False)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{state}/landed")
+    stream = st.replacing_rows(spark.readStream.schema(schema).parquet(f"{state}/landed"), "k", ["v"])
+    handed = re.search(r"replace\(([^)]*)\)", stream._jdf.queryExecution().analyzed().toString())[1]
+    st._append(stream, state, "kept", True)
+    kept = spark.read.parquet(f"{state}/kept")
+    assert kept.columns == ["a", "k", "b", "v", "c", "d", "e"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[2:]], key=str)
+    assert len(handed.split(",")) == 3, handed
+    # Rows of nothing but a key and its order are kept too.
+    stream = st.replacing_rows(spark.readStream.schema(schema).parquet(f"{state}/landed").select("k", "v"), "k", ["v"])
+    st._append(stream, state, "short", True)
+    assert sorted(map(tuple, spark.read.parquet(f"{state}/short").collect()), key=str) == [("x", 2), ("y", 1), (None, 1)]
